@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 def round_exact(col: Column, digits: int) -> Column:
     """Round a double to `digits` decimals by its exact binary value, ties to even."""
     pattern = "0." + "0" * digits if digits > 0 else "0"
-    return F.format_number(col, pattern).cast("double")
+    return F.call_function("format_number", col, F.lit(pattern)).cast("double")
 
 
 def safe_ratio(num: Column, den: Column) -> Column:
