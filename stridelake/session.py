@@ -14,13 +14,16 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "stridelake") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "stridelake", driver_memory: str = "16g"
+) -> SparkSession:
     """A session with the settings the jobs are written for (AQE on, UTC, Arrow, no UI)."""
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -56,3 +59,40 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark)
     path = os.path.join(base, name)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Python UDFs are pickled by module reference, so executors must be able to import
+    `stridelake`. The package folder is zipped and distributed with addPyFile, which is
+    Spark's own file distribution and works the same on a cluster.
+    """
+    import shutil
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="stridelake-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "stridelake"), "zip", os.path.dirname(pkg_dir), os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Checkpoint `df` into the shared checkpoint folder and return the lineage-free copy.
+
+    Used for small intermediate tables that several branches of a plan read (for example the
+    one-row-per-window feature table), so the expensive upstream runs once and a lost
+    executor re-reads the checkpoint instead of recomputing the signal path.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
