@@ -125,6 +125,9 @@ def _element_to_double(x: Column) -> Column:
     )
 
 
+_NUMERIC_ARRAY = r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))>$"
+
+
 def coerce_samples(raw: Column) -> tuple[Column, Column]:
     """(samples array<double>, n_dropped): convertible values in order; NaN and infinities kept."""
     converted = F.transform(raw, _element_to_double)
@@ -132,26 +135,75 @@ def coerce_samples(raw: Column) -> tuple[Column, Column]:
     return kept, (F.size(raw) - F.size(kept)).cast("int")
 
 
+def coerce_payload_samples(v: Column, start: Column) -> Column:
+    """struct(samples, n_raw) of a payload, or null when the payload is rejected.
+
+    Fast path: when the sample list is an array whose elements are all numbers (or JSON
+    null), the variant is cast to array<double> in one step and nulls are dropped - the same
+    result as converting element by element. Mixed arrays take the element-wise rules.
+    """
+    t = F.schema_of_variant(v)
+    g = F.try_variant_get(v, "$.gyro_z", "variant")
+    lst = F.when(t.startswith("OBJECT") & F.schema_of_variant(g).startswith("ARRAY"), g).when(t.startswith("ARRAY"), v)
+    fast_ok = F.coalesce(F.schema_of_variant(lst).rlike(_NUMERIC_ARRAY), F.lit(False))
+    fast = F.try_variant_get(lst, "$", "array<double>")
+    raw = raw_sample_list(v)
+    slow_kept, _ = coerce_samples(raw)
+    empty = F.array().cast("array<double>")
+    return (
+        F.when(start, F.struct(empty.alias("samples"), F.lit(0).alias("n_raw")))
+        .when(fast_ok, F.struct(F.filter(fast, lambda x: x.isNotNull()).alias("samples"), F.size(fast).alias("n_raw")))
+        .when(raw.isNotNull(), F.struct(slow_kept.alias("samples"), F.size(raw).alias("n_raw")))
+    )
+
+
+# The common device payload: an object holding only a list of plain decimal numbers. A flat
+# character class (no nested repetition, so no deep regex backtracking on long bursts) picks
+# candidates; a successful typed parse of the candidate confirms it.
+_CLEAN_PAYLOAD = r'^\{"gyro_z":\[[-0-9.,]*\]\}$'
+_CLEAN_SCHEMA = "struct<gyro_z: array<double>>"
+
+
 def parse_records(records: DataFrame) -> DataFrame:
-    """Decode every record (no de-duplication): patient, command flag, samples and a reject reason."""
-    v = decode_value(F.col("value"))
-    base = records.select("partition", "offset", "timestamp", "key", v.alias("v"))
+    """Decode every record (no de-duplication): patient, command flag, samples and a reject reason.
+
+    Records in the common clean form ({"gyro_z":[numbers]}) are recognised by a regular
+    expression and parsed straight into array<double>; only the others are parsed into a
+    VARIANT and read by shape, which gives the same result at several times the cost. The
+    reject reason depends only on cheap shape checks, so filtering on it never re-evaluates
+    the sample conversion.
+    """
+    text = F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string"))
+    base = records.select("partition", "offset", "timestamp", "key", text.alias("_t"))
+    fast = F.when(F.col("_t").rlike(_CLEAN_PAYLOAD), F.from_json(F.col("_t"), _CLEAN_SCHEMA)["gyro_z"])
+    base = base.select("partition", "offset", "timestamp", "key", "_t", fast.alias("_fast"))
+    base = base.select("partition", "offset", "timestamp", "key", "_t", "_fast", F.col("_fast").isNotNull().alias("_clean"))
+    v = F.when(~F.col("_clean"), F.from_json(F.col("_t"), "variant", JSON_OPTIONS))
+    base = base.select("partition", "offset", "timestamp", "key", "_t", "_fast", "_clean", v.alias("v"))
     pid, src = resolved_patient(F.col("key"), F.col("v"))
-    start = is_start_command(F.col("v"))
-    raw = F.when(start, F.array().cast("array<variant>")).otherwise(raw_sample_list(F.col("v")))
+    kind = F.when(F.col("_clean"), F.lit("object")).otherwise(json_kind(F.col("v")))
+    reason = (
+        F.when(F.col("_clean") & pid.isNotNull(), F.lit(None).cast("string"))
+        .when(F.col("v").isNull() & ~F.col("_clean"), F.lit("undecodable"))
+        .when(pid.isNull(), F.lit("no_patient"))
+        .when(kind.isin("string", "null"), F.lit("bad_payload"))
+    )
+    start = F.when(F.col("_clean"), F.lit(False)).otherwise(is_start_command(F.col("v")))
     parsed = base.select(
         "partition", "offset", "timestamp", pid.alias("patient_id"), src.alias("key_source"),
-        start.alias("is_start"), raw.alias("raw"), F.col("v").isNull().alias("undecodable"),
-    )
-    samples, dropped = coerce_samples(F.col("raw"))
-    reason = (
-        F.when(F.col("undecodable"), F.lit("undecodable"))
-        .when(F.col("patient_id").isNull(), F.lit("no_patient"))
-        .when(F.col("raw").isNull(), F.lit("bad_payload"))
+        start.alias("is_start"), reason.alias("reject_reason"), "v", "_fast", "_clean",
     )
+    sm = F.when(
+        F.col("_clean"), F.struct(F.col("_fast").alias("samples"), F.size("_fast").alias("n_raw"))
+    ).otherwise(coerce_payload_samples(F.col("v"), F.col("is_start")))
     return parsed.select(
+        "partition", "offset", "timestamp", "patient_id", "key_source", "is_start", "reject_reason",
+        sm.alias("_s"),
+    ).select(
         "partition", "offset", "timestamp", "patient_id", "key_source", "is_start",
-        samples.alias("samples"), dropped.alias("n_dropped"), reason.alias("reject_reason"),
+        F.coalesce(F.col("_s.samples"), F.array().cast("array<double>")).alias("samples"),
+        (F.coalesce(F.col("_s.n_raw"), F.lit(0)) - F.size(F.coalesce(F.col("_s.samples"), F.array()))).cast("int").alias("n_dropped"),
+        "reject_reason",
     )
 
 
