@@ -50,6 +50,7 @@ OUTPUT_SCHEMA = T.StructType(
         T.StructField("session_start_partition", T.IntegerType()),
         T.StructField("session_start_offset", T.LongType()),
         T.StructField("window_no", T.LongType()),
+        T.StructField("end_index", T.LongType()),
         T.StructField("samples", T.ArrayType(T.DoubleType())),
     ]
 )
@@ -99,13 +100,18 @@ def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
             s_part, s_off, buf, window_no = part, off, [], 0
         last_ts = ts
         when = pd.Timestamp(ts, unit="us", tz="UTC")
-        out.append(("message", patient_id, part, off, when, session_no, s_part, s_off, None, None))
+        out.append(("message", patient_id, part, off, when, session_no, s_part, s_off, None, None, None))
         if not is_start:
+            before = len(buf)
             buf.extend(samples)
-        while len(buf) >= WINDOW:
-            window_no += 1
-            out.append(("window", patient_id, part, off, when, session_no, s_part, s_off, window_no, buf[:WINDOW]))
-            buf = buf[WINDOW:]
+            consumed = 0
+            while len(buf) >= WINDOW:
+                window_no += 1
+                consumed += WINDOW
+                # index, within this message, of the window's last sample
+                end_index = consumed - before - 1
+                out.append(("window", patient_id, part, off, when, session_no, s_part, s_off, window_no, end_index, buf[:WINDOW]))
+                buf = buf[WINDOW:]
 
     idle = last_ts is not None and not keep and wm_us - last_ts > SESSION_GAP_US
     if state.hasTimedOut and idle:

@@ -64,7 +64,7 @@ def stream_sessions(events: DataFrame) -> DataFrame:
 def stream_windows(events: DataFrame) -> DataFrame:
     return events.filter(F.col("kind") == "window").select(
         "patient_id", "session_no", "window_no", "timestamp", F.col("offset").alias("end_offset"), "samples",
-        "session_start_partition", "session_start_offset", F.col("partition").alias("end_partition"),
+        "session_start_partition", "session_start_offset", F.col("partition").alias("end_partition"), "end_index",
     )
 
 
