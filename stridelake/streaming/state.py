@@ -65,7 +65,7 @@ def _floats(values) -> list[float]:
     """Plain Python floats (state and output rows must not hold NumPy scalars)."""
     if values is None:
         return []
-    return [float(x) for x in values]
+    return [float("nan") if x is None else float(x) for x in values]
 
 
 def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -62,8 +62,11 @@ def stream_sessions(events: DataFrame) -> DataFrame:
 
 
 def stream_windows(events: DataFrame) -> DataFrame:
+    # Samples are never null after coercion; the pandas-to-Arrow hand-off of the state operator
+    # turns NaN inside lists into null, so null is mapped back to NaN here.
+    samples = F.transform("samples", lambda x: F.coalesce(x, F.lit(float("nan"))))
     return events.filter(F.col("kind") == "window").select(
-        "patient_id", "session_no", "window_no", "timestamp", F.col("offset").alias("end_offset"), "samples",
+        "patient_id", "session_no", "window_no", "timestamp", F.col("offset").alias("end_offset"), samples.alias("samples"),
         "session_start_partition", "session_start_offset", F.col("partition").alias("end_partition"), "end_index",
     )
 
