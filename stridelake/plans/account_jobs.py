@@ -150,3 +150,30 @@ v AS (
 )
 SELECT DISTINCT table_name, rule, row_ref FROM v
 """
+
+
+def write_identity_backfill(spark: SparkSession, base: str, output: str, domain: str = PLACEHOLDER_DOMAIN) -> None:
+    """Write users with placeholder emails and patients with every token present and unique."""
+    t = Tables(spark, base)
+    D.identity_backfill_users(t.users, domain).write.mode("overwrite").parquet(f"{output}/users")
+    D.identity_backfill_patients(t.patients).write.mode("overwrite").parquet(f"{output}/patients")
+
+
+def write_lowercased_emails(spark: SparkSession, base: str, output: str) -> bool:
+    """When no two emails collide ignoring case, write users with lower-cased emails; returns
+    whether the table was written (colliding emails must be resolved first)."""
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, base)
+    if D.duplicate_emails(t.users).take(1):
+        return False
+    t.users.withColumn("email", F.lower("email")).write.mode("overwrite").parquet(f"{output}/users")
+    return True
+
+
+def append_alert_outbox(spark: SparkSession, base: str, outbox: str) -> DataFrame:
+    """Append alerts for anomalies not yet in the outbox (at most once per anomaly); returns them."""
+    from stridelake.streaming.sinks import write_outbox
+
+    t = Tables(spark, base)
+    return write_outbox(D.alert_outbox(t.anomaly_logs, t.patients, t.users), outbox)

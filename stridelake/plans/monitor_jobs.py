@@ -36,9 +36,11 @@ def walking_features(analysed: DataFrame) -> DataFrame:
     return f.withColumn("is_reliable", F.col("n_strides") >= S.RELIABLE_STRIDES)
 
 
-def _features(spark: SparkSession, base: str) -> DataFrame:
-    """Walking-window features, checkpointed: every consumer branches on this small table."""
-    return materialize(walking_features(analysed_windows(Tables(spark, base).telemetry_records)))
+def _features(spark: SparkSession, base: str, shared: bool = False) -> DataFrame:
+    """Walking-window features. With `shared`, checkpointed: for jobs whose plan reads the
+    small feature table from several branches, so the signal path runs once."""
+    f = walking_features(analysed_windows(Tables(spark, base).telemetry_records))
+    return materialize(f) if shared else f
 
 
 def lowpass_windows(spark: SparkSession, base: str) -> DataFrame:
@@ -121,22 +123,22 @@ def calibration_progress(spark: SparkSession, base: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, base: str) -> DataFrame:
     """Calibration-baseline z-scores of every walking window."""
-    return A.standardize_features(_features(spark, base))
+    return A.standardize_features(_features(spark, base, shared=True))
 
 
 def lof_fit(spark: SparkSession, base: str) -> DataFrame:
     """Calibration LOF model (k, offset) per session."""
-    return A.lof_fit(_features(spark, base))
+    return A.lof_fit(_features(spark, base, shared=True))
 
 
 def lof_score(spark: SparkSession, base: str) -> DataFrame:
     """Fixed-baseline LOF score of every post-calibration walking window."""
-    return A.lof_score(_features(spark, base))
+    return A.lof_score(_features(spark, base, shared=True))
 
 
 def root_cause(spark: SparkSession, base: str) -> DataFrame:
     """Root-cause feature of every fixed-baseline anomaly."""
-    return A.root_cause(_features(spark, base))
+    return A.root_cause(_features(spark, base, shared=True))
 
 
 def adaptive_monitor(spark: SparkSession, base: str) -> DataFrame:

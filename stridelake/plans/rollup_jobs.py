@@ -157,3 +157,38 @@ SELECT window_report_id, patient_id, "timestamp", status, gait_health, steps
 FROM window_reports
 WHERE "timestamp" >= TIMESTAMPTZ '2026-03-16 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2026-03-23 00:00:00+00'
 """
+
+
+def refresh_and_store(spark: SparkSession, base: str, store: str, today: dt.date | str = DEFAULT_TODAY) -> DataFrame:
+    """The nightly refresh with its writes: the merged daily table, then D's ISO week, month
+    and year recomputed from daily rows and merged into the coarse tables below `store`.
+
+    Each table is staged to a new folder and then swapped in, so a failed run never leaves a
+    half-written table; other patients' and periods' rows are carried over unchanged.
+    """
+    import os
+    import uuid
+
+    from stridelake.sources.tables import MEASURE_COLUMNS
+
+    day = P.yesterday(today)
+    t = Tables(spark, base)
+    reports = t.window_reports
+    stored_daily = spark.read.parquet(f"{store}/daily_averages") if os.path.exists(f"{store}/daily_averages") else t.daily_averages
+    daily = R.refresh_daily_for_day(reports, stored_daily, day)
+    run = uuid.uuid4().hex
+    staged = f"{store}/_staged_{run}"
+    daily.write.parquet(f"{staged}/daily_averages")
+    daily = spark.read.parquet(f"{staged}/daily_averages")
+    has_reports = bool(R.reports_exist_on(reports, day).take(1))
+    for grain, key in (("weekly", "report_week"), ("monthly", "report_month"), ("yearly", "report_year")):
+        path = f"{store}/{grain}_averages"
+        if os.path.exists(path):
+            stored = spark.read.parquet(path)
+        else:
+            stored = spark.createDataFrame([], R.coarse_rollup(daily, grain).schema)
+        merged = R.refresh_coarse_for_day(daily, stored, grain, day) if has_reports else stored
+        merged.select(f"{grain}_report_id", "patient_id", key, *MEASURE_COLUMNS).write.parquet(f"{staged}/{grain}_averages")
+    for name in ("daily_averages", "weekly_averages", "monthly_averages", "yearly_averages"):
+        spark.read.parquet(f"{staged}/{name}").write.mode("overwrite").parquet(f"{store}/{name}")
+    return spark.read.parquet(f"{store}/daily_averages")

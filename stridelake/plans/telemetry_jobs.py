@@ -163,3 +163,15 @@ SELECT CAST(CAST(p.id AS VARCHAR) AS BLOB) AS key, t.value, p.id AS patient_id,
 FROM t JOIN patients p ON p.telemetry_token = t.parts[3]
 WHERE len(t.parts) = 3 AND t.parts[1] = 'gait' AND t.parts[2] = 'telemetry'
 """
+
+
+def write_ingest(spark: SparkSession, base: str, output: str) -> None:
+    """Write accepted messages and the quarantine (rejected records with their reason)."""
+    rec = Tables(spark, base).telemetry_records.dropDuplicates(["partition", "offset"])
+    parsed = I.parse_records(rec)
+    parsed.filter(F.col("reject_reason").isNull()).drop("reject_reason", "key_source").write.mode("overwrite").parquet(
+        f"{output}/accepted"
+    )
+    parsed.filter(F.col("reject_reason").isNotNull()).select("partition", "offset", "timestamp", "reject_reason").write.mode(
+        "overwrite"
+    ).parquet(f"{output}/quarantine")
