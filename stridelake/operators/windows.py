@@ -29,7 +29,21 @@ def _bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
 
 
-def sessionize(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS, dedupe: bool = True) -> DataFrame:
+def bucket_messages(messages: DataFrame, bucket_seconds: int = BUCKET_SECONDS, dedupe: bool = True) -> DataFrame:
+    """Hash-partition messages by (patient, time bucket), dropping repeated records in the same shuffle."""
+    m = messages.withColumn("_b", _bucket(F.col("timestamp"), bucket_seconds)).repartition("patient_id", "_b")
+    if dedupe:
+        m = m.dropDuplicates(["patient_id", "_b", "partition", "offset"])
+    return m
+
+
+def sessionize(
+    messages: DataFrame,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    bucket_seconds: int = BUCKET_SECONDS,
+    dedupe: bool = True,
+    bucketed: bool = False,
+) -> DataFrame:
     """Number each patient's messages into sessions.
 
     Messages are ordered per patient by (timestamp, partition, offset). The first message opens
@@ -37,11 +51,11 @@ def sessionize(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, buck
     more than `gap_seconds` after the previous message. Returns the input columns plus
     `session_no` and the bucket column `_b` (kept so later steps reuse the partitioning).
     With `dedupe`, repeated (partition, offset) records are dropped inside the same shuffle.
+    With `bucketed`, `messages` already come from `bucket_messages` (for example checkpointed,
+    so that the summary branches below read it instead of recomputing it).
     """
     gap = F.lit(gap_seconds * 1_000_000)
-    m = messages.withColumn("_b", _bucket(F.col("timestamp"), bucket_seconds)).repartition("patient_id", "_b")
-    if dedupe:
-        m = m.dropDuplicates(["patient_id", "_b", "partition", "offset"])
+    m = messages if bucketed else bucket_messages(messages, bucket_seconds, dedupe)
     w = Window.partitionBy("patient_id", "_b").orderBy(*_ORDER)
     m = m.withColumn("_prev_ts", F.lag("timestamp").over(w)).withColumn("_rn", F.row_number().over(w))
     opens_inside = (F.col("_rn") > 1) & (

@@ -24,7 +24,12 @@ def accepted_messages(records: DataFrame) -> DataFrame:
 
 
 def sessions_of(records: DataFrame) -> DataFrame:
-    return W.sessionize(accepted_messages(records))
+    """Sessionised messages. The parsed, de-duplicated messages are checkpointed once, keeping
+    their (patient, hour) partitioning, so the session and position summaries read that
+    instead of parsing the records again for each branch."""
+    from stridelake.session import materialize
+
+    return W.sessionize(materialize(W.bucket_messages(accepted_messages(records))), bucketed=True)
 
 
 def telemetry_ingest(spark: SparkSession, base: str) -> DataFrame:
