@@ -173,3 +173,13 @@ def period_slice(reports: DataFrame, day: dt.date, grain: str, patient_id: int |
     if patient_id is not None:
         cond = cond & (F.col("patient_id") == F.lit(patient_id))
     return reports.filter(cond)
+
+
+def refresh_coarse_for_pairs(daily: DataFrame, stored: DataFrame, grain: str, pairs: DataFrame) -> DataFrame:
+    """Recompute the coarse rows of the (patient, period) holding each touched (patient_id,
+    report_date) pair from daily rows, and merge them into `stored`; other rows stay."""
+    key_col, key_expr, _ = GRAIN_KEYS[grain]
+    touched = pairs.select("patient_id", key_expr(F.col("report_date")).alias(key_col)).distinct()
+    keyed = daily.withColumn("_k", key_expr(F.col("report_date")))
+    sub = keyed.join(touched.withColumnRenamed(key_col, "_k"), ["patient_id", "_k"], "left_semi").drop("_k")
+    return rollup_upsert(stored, coarse_rollup(sub, grain), grain)
