@@ -37,3 +37,11 @@ def test_upsert_touches_only_fresh_keys_and_is_idempotent(spark):
     assert a == sorted(map(tuple, twice.collect()))
     by = {r.patient_id: r for r in once.collect()}
     assert by[1].total_steps == 50 and by[2].total_steps == 20 and by[3].total_steps == 1
+
+
+def test_coarse_refresh_touches_only_given_patient_periods(spark):
+    daily = _daily(spark, [(1, dt.date(2026, 1, 5), 1, 10, 1.0), (1, dt.date(2026, 1, 20), 1, 30, 1.0), (2, dt.date(2026, 1, 5), 1, 7, 1.0)])
+    stored = R.weekly_rollup(_daily(spark, [(1, dt.date(2026, 1, 5), 1, 999, 1.0), (2, dt.date(2026, 1, 5), 1, 888, 1.0)]))
+    pairs = spark.createDataFrame([(1, dt.date(2026, 1, 6))], "patient_id long, report_date date")
+    got = {(r.patient_id, r.report_week): r.total_steps for r in R.refresh_coarse_for_pairs(daily, stored, "weekly", pairs).collect()}
+    assert got == {(1, "2026-W02"): 10, (2, "2026-W02"): 888}
