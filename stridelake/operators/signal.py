@@ -167,10 +167,15 @@ def _window_signal(samples: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"filtered": filtered, "ms_idx": ms_out, "hs_idx": hs_out})
 
 
+# Marked non-deterministic only so the optimizer never copies the kernel call into a pushed-down
+# filter: each window is filtered exactly once per plan. (The kernels are pure functions.)
+_WINDOW_SIGNAL = _window_signal.asNondeterministic()
+
+
 def window_signal(samples: Column) -> Column:
     """struct(filtered, ms_idx, hs_idx) of a sample window; all null when a sample is not finite."""
     ship_package()
-    return _window_signal(samples)
+    return _WINDOW_SIGNAL(samples)
 
 
 @F.pandas_udf(T.IntegerType())
@@ -186,7 +191,10 @@ def _live_peak_count(samples: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+_LIVE_PEAK_COUNT = _live_peak_count.asNondeterministic()
+
+
 def live_peak_count(samples: Column) -> Column:
     """Number of strong peaks in a one-second chunk filtered on its own."""
     ship_package()
-    return _live_peak_count(samples)
+    return _LIVE_PEAK_COUNT(samples)
