@@ -193,13 +193,13 @@ def anomaly_log_rows(results: DataFrame) -> DataFrame:
 def window_report_rows(spark: SparkSession, base: str) -> DataFrame:
     """Window reports of every scored monitoring window."""
     t = Tables(spark, base)
-    return report_rows(monitor_results(_features(spark, base), t.patients))
+    return report_rows(monitor_results(_features(spark, base, shared=True), t.patients))
 
 
 def anomaly_rows(spark: SparkSession, base: str) -> DataFrame:
     """Anomaly log rows of every anomalous scored window."""
     t = Tables(spark, base)
-    return anomaly_log_rows(monitor_results(_features(spark, base), t.patients))
+    return anomaly_log_rows(monitor_results(_features(spark, base, shared=True), t.patients))
 
 
 def gait_monitor_batch(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
@@ -210,7 +210,7 @@ def gait_monitor_batch(spark: SparkSession, base: str, output: str | None = None
     and returns the stored reports.
     """
     t = Tables(spark, base)
-    feats = _features(spark, base)
+    feats = _features(spark, base, shared=True)
     if output is None:
         return report_rows(monitor_results(feats, t.patients))
     from stridelake.operators.facts import report_month, write_partitioned

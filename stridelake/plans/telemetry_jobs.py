@@ -122,8 +122,11 @@ def running_totals(chunks: DataFrame, weight: DataFrame, bucket: int = 3600) ->
 def live_totals(spark: SparkSession, base: str) -> DataFrame:
     """Running live steps and calories within each session."""
     t = Tables(spark, base)
+    from stridelake.session import materialize
+
     weight = t.patients.select(F.col("id").alias("patient_id"), F.col("weight").alias("weight_kg"))
-    return running_totals(live_steps(spark, base), weight)
+    # one row per chunk, read by both branches of the prefix sum: checkpoint it once
+    return running_totals(materialize(live_steps(spark, base)), weight)
 
 
 def topic_token(spark: SparkSession, base: str) -> DataFrame:
