@@ -41,24 +41,21 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
-    When the setting is absent (a local test session), a fresh folder under the system
-    temporary directory is created, recorded in the session and used from then on.
+    A local session without the setting gets a fresh temporary folder, which it keeps. On a cluster
+    the setting is required, since executors on other machines cannot see a local folder.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="stridelake-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new folder below the checkpoint folder for a job's staged output."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, name)
-    return path
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or context.getConf().get(CHECKPOINT_CONF, None)
+    if configured:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
+        return configured
+    if context.getCheckpointDir():
+        return context.getCheckpointDir()
+    if not context.master.startswith("local[") and context.master != "local":
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="stridelake-ckpt-"))
+    return context.getCheckpointDir()
 
 
 _SHIPPED: set[str] = set()
