@@ -29,7 +29,7 @@ def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame])
     those that are really linked. A bucket's order of leaders is drawn from the nodes' hashes, the
     same in all buckets, so that buckets sharing members mostly propose the same pairs.
     """
-    members, labels, links, leaders = members.select("bucket", "node").distinct(), None, None, 0
+    members, labels, links, leaders = members.select("bucket", "node"), None, None, 0
     while True:
         if labels is None:
             marked = members.withColumn("component", F.col("node"))

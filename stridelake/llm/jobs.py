@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm import exact_dedup, language, minhash_dedup, mixing, piece_codec, toxicity, url_rules, vector_dedup
+from stridelake.llm import backoff_lm, exact_dedup, language, line_dedup, minhash_dedup, mixing, piece_codec, toxicity, url_rules, vector_dedup
 from stridelake.llm.common import id_fold
 
 URL_RULES = (
@@ -89,3 +89,16 @@ def document_toxicity(spark: SparkSession, base: str, threshold: float = 0.7) ->
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
+
+
+def document_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Likelihood of every document under a language model of nine tenths of them."""
+    docs = _table(spark, base, "documents")
+    held_out = F.coalesce(id_fold("doc_id", 10) == 0, F.lit(False))
+    scores = backoff_lm.score_texts(docs.withColumn("trains", ~held_out))
+    return scores.withColumn("held_out", F.coalesce(id_fold("doc_id", 10) == 0, F.lit(False)))
+
+
+def near_copied_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of nearly equal lines over all documents and the line that stays of each."""
+    return line_dedup.near_duplicate_lines(_table(spark, base, "documents"))
