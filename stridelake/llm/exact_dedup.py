@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.common import likely_in, map_batches, stage, text_blocks
+from stridelake.llm.common import likely_in, map_batches, stage, text_blocks, text_bytes
+from stridelake.llm.words import ascii_folded
 
 #: Slot runs travel in this many ranges of quotients.
 RANGE_BITS = 12
@@ -27,7 +28,10 @@ REMAINDER_BITS = 64 - RANGE_BITS
 
 
 def _folded(texts: pa.Array) -> list[bytes]:
-    return pc.ascii_lower(texts.cast(pa.large_string())).fill_null("").cast(pa.large_binary()).to_pylist()
+    """The bytes of every text with A-Z lower-cased; null counts as empty."""
+    data, offsets = text_bytes(texts)
+    raw, ends = ascii_folded(data).tobytes(), offsets.tolist()
+    return [raw[a:b] for a, b in zip(ends, ends[1:])]
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
