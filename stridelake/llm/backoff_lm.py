@@ -202,7 +202,8 @@ def _ask_contexts(blocks: pa.Table, answers: pa.Table, words: Discounts, pairs:
     context, size = before[first], len(block.vocabulary)
     seen = np.bincount(context, weights=pairs.of(counts) / word_counts[context], minlength=size)
     lower = np.bincount(context, weights=_word_chances(word_counts, words)[block.tokens[first]], minlength=size)
-    return _questions(blocks.column("block")[0].as_py(), block.vocabulary, [seen, lower], ranges)
+    # Sums over nothing come out as whole numbers.
+    return _questions(blocks.column("block")[0].as_py(), block.vocabulary, [seen.astype(float), lower.astype(float)], ranges)
 
 
 def _score_block(blocks: pa.Table, answers: pa.Table, words: Discounts, pairs: Discounts) -> pa.Table:

@@ -31,6 +31,9 @@ COORDINATES = BANDS * BAND_ROWS
 #: A pair at the threshold agrees on 60 of 80 coordinates, give or take 3.9; four deviations are allowed.
 AGREEING = 44
 _ROWS_AT_ONCE = 1 << 14
+#: Texts of a large bucket that are compared in one piece with those of another, and shingles at a time.
+PIECE = 512
+_COLUMNS = 4096
 
 
 @lru_cache(maxsize=1)
@@ -84,6 +87,32 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array((left == right).sum(axis=1) >= AGREEING))
 
 
+def _set_links(group: pa.Table, percent: int) -> pa.Table:
+    """Compare all full sets of a piece of a bucket, or of two, and return a forest of the links."""
+    ids, sets = group.column("node").to_numpy(), group.column("shingles").combine_chunks()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    codes, at = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    rows, shared = np.repeat(np.arange(len(ids)), sizes), np.bincount(at, minlength=len(codes)) > 1
+    column = np.where(shared, np.cumsum(shared) - 1, -1)[at]  # what only one text has is in no intersection
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    common = np.zeros((len(ids), len(ids)), np.float32)
+    for start in range(0, int(shared.sum()), _COLUMNS):
+        a, b = np.searchsorted(column, [start, start + _COLUMNS])
+        holds = np.zeros((len(ids), _COLUMNS), np.float32)
+        holds[rows[a:b], column[a:b] - start] = 1
+        common += holds @ holds.T
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    forest = np.arange(len(ids))
+    while True:
+        lower = np.minimum(forest, np.where(linked, forest, len(ids)).min(axis=1))
+        if (lower == forest).all():
+            break
+        forest = lower
+    moved = forest != np.arange(len(ids))
+    return pa.table({"a": ids[forest[moved]], "b": ids[moved]})
+
+
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of `percent` or more.
 
@@ -121,8 +150,18 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
             .select("a", "b")
         )
 
+    def compare(members: DataFrame) -> DataFrame:
+        parts = members.groupBy("bucket").agg(F.ceil(F.count("*") / PIECE).cast("int").alias("parts"))
+        own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+        placed = members.join(parts, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        placed = placed.select("bucket", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        asked = members.select(F.col("node").alias("doc_id"))
+        sets = stage(map_batches(likely_in(docs, asked, "doc_id"), _shingle_sets, "doc_id long, shingles array<long>"))
+        groups = placed.join(sets.toDF("node", "shingles"), "node").groupBy("bucket", "low", "high")
+        return groups.applyInArrow(lambda group: _set_links(group, percent), "a long, b long")
+
     members = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"))
-    linked = link_buckets(members, confirm).withColumnRenamed("node", "doc_id")
+    linked = link_buckets(members, confirm, compare).withColumnRenamed("node", "doc_id")
     # Rows of one id belong together even where their texts differ, so classes that share ids meet here.
     named_classes = classes.join(linked, "doc_id", "left").select("low", "high", F.coalesce("component", "doc_id").alias("component"))
     found = sketches.join(named_classes, ["low", "high"], "left")
