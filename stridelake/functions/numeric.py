@@ -16,8 +16,3 @@ def round_exact(col: Column, digits: int) -> Column:
     """Round a double to `digits` decimals by its exact binary value, ties to even."""
     pattern = "0." + "0" * digits if digits > 0 else "0"
     return F.call_function("format_number", col, F.lit(pattern)).cast("double")
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den as double; null when den is 0 or either side is null."""
-    return F.try_divide(num.cast("double"), den.cast("double"))

@@ -87,7 +87,8 @@ def list_stats(vals: Column) -> dict[str, Column]:
     n = F.size(vals)
     total = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x)
     mean = F.when(n > 0, total / n)
-    ss = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    # The one-element array binds the mean, which would otherwise be computed again for every value.
+    ss = F.get(F.transform(F.array(mean), lambda m: F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + (x - m) * (x - m))), 0)
     sd = F.when(n > 1, F.sqrt(ss / (n - 1))).when(n == 1, F.lit(0.0))
     return {"size": n.cast("bigint"), "mean": mean, "sd": sd, "lower": mean - sd, "upper": mean + sd}
 
@@ -126,7 +127,7 @@ def cohort_percentile(patients: DataFrame, daily: DataFrame, snapshot: DataFrame
     counted = _peers_strictly_below(pm, snap).join(sizes, ["age", "metric"], "left")
     pct = F.when(
         F.col("value").isNotNull() & (F.col("n") > 0),
-        round_exact((F.col("below") / F.col("n")) * F.lit(100.0), 1),
+        round_exact(F.lit(100.0) * F.col("below") / F.col("n"), 1),
     )
     return counted.select("patient_id", "metric", pct.alias("percentile"))
 
@@ -196,7 +197,7 @@ def cohort_benchmark(patients: DataFrame, daily: DataFrame, snapshot: DataFrame)
     j = _with_stats(patients, daily, snapshot)
     has_peers = F.coalesce(F.col("size"), F.lit(0)) > 0
     value = F.col("value")
-    pct = F.when(value.isNotNull() & has_peers, round_exact((F.col("below") / F.col("size")) * F.lit(100.0), 1))
+    pct = F.when(value.isNotNull() & has_peers, round_exact(F.lit(100.0) * F.col("below") / F.col("size"), 1))
     return j.select(
         "patient_id",
         F.col("age").alias("patient_age"),

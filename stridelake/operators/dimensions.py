@@ -76,14 +76,15 @@ def alert_recipients(anomalies: DataFrame, patients: DataFrame, users: DataFrame
     )
 
 
-def _fmt(col, digits: int = 4):
-    return F.coalesce(F.format_string(f"%.{digits}f", col), F.lit("n/a"))
+def _fmt(col):
+    return F.coalesce(col.cast("string"), F.lit("n/a"))
 
 
 def alert_outbox(anomalies: DataFrame, patients: DataFrame, users: DataFrame) -> DataFrame:
     """One HTML alert per anomaly addressed to the patient's own email; undeliverable when none."""
-    rcpt = alert_recipients(anomalies, patients, users).select("anomaly_id", F.col("email").alias("recipient"))
-    a = anomalies.join(rcpt, "anomaly_id", "left")
+    owner = patients.select(F.col("id").alias("patient_id"), "user_id")
+    mail = users.select(F.col("id").alias("user_id"), F.col("email").alias("recipient"))
+    a = anomalies.join(owner, "patient_id", "left").join(mail, "user_id", "left")
     pid = html_escape(F.col("patient_id").cast("string"))
     cause = html_escape(F.coalesce(F.col("root_cause_feature"), F.lit("unknown")))
     when = F.date_format(F.col("timestamp"), "yyyy-MM-dd HH:mm:ss 'UTC'")

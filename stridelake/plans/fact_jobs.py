@@ -12,7 +12,7 @@ from stridelake.operators import facts as X
 from stridelake.sources.tables import Tables
 
 DEFAULT_TODAY = dt.date(2026, 6, 1)
-DEFAULT_RETENTION_DAYS = 30
+DEFAULT_RETENTION_DAYS = 0
 
 
 def realign_anomalies(spark: SparkSession, base: str) -> DataFrame:
@@ -55,6 +55,6 @@ FROM anomaly_logs a JOIN window_reports w ON w.window_report_id = a.window_id
 
 RETENTION_PURGE_SQL = """
 SELECT * FROM window_reports
-WHERE "timestamp" >= TIMESTAMPTZ '2026-05-02 00:00:00+00'
+WHERE "timestamp" >= TIMESTAMPTZ '2026-06-01 00:00:00+00'
    OR window_report_id IN (SELECT window_id FROM anomaly_logs)
 """

@@ -163,18 +163,18 @@ def refresh_and_store(spark: SparkSession, base: str, store: str, today: dt.date
     """The nightly refresh with its writes: the merged daily table, then D's ISO week, month
     and year recomputed from daily rows and merged into the coarse tables below `store`.
 
-    Each table is staged to a new folder and then swapped in, so a failed run never leaves a
-    half-written table; other patients' and periods' rows are carried over unchanged.
+    All tables are staged in a new folder before the first is replaced, so a run that fails while
+    it computes changes nothing. If it fails while it replaces them, the staged ones are whole. Other patients' and periods' rows are carried over unchanged.
     """
-    import os
     import uuid
 
-    from stridelake.sources.tables import MEASURE_COLUMNS
+    from stridelake.sources.tables import MEASURE_COLUMNS, stored_table
 
     day = P.yesterday(today)
     t = Tables(spark, base)
     reports = t.window_reports
-    stored_daily = spark.read.parquet(f"{store}/daily_averages") if os.path.exists(f"{store}/daily_averages") else t.daily_averages
+    stored_daily = stored_table(spark, f"{store}/daily_averages")
+    stored_daily = t.daily_averages if stored_daily is None else stored_daily
     daily = R.refresh_daily_for_day(reports, stored_daily, day)
     run = uuid.uuid4().hex
     staged = f"{store}/_staged_{run}"
@@ -182,10 +182,8 @@ def refresh_and_store(spark: SparkSession, base: str, store: str, today: dt.date
     daily = spark.read.parquet(f"{staged}/daily_averages")
     has_reports = bool(R.reports_exist_on(reports, day).take(1))
     for grain, key in (("weekly", "report_week"), ("monthly", "report_month"), ("yearly", "report_year")):
-        path = f"{store}/{grain}_averages"
-        if os.path.exists(path):
-            stored = spark.read.parquet(path)
-        else:
+        stored = stored_table(spark, f"{store}/{grain}_averages")
+        if stored is None:
             stored = spark.createDataFrame([], R.coarse_rollup(daily, grain).schema)
         merged = R.refresh_coarse_for_day(daily, stored, grain, day) if has_reports else stored
         merged.select(f"{grain}_report_id", "patient_id", key, *MEASURE_COLUMNS).write.parquet(f"{staged}/{grain}_averages")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -167,6 +168,19 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The parquet table at `path`, on any file system Spark reads, or None if nothing is stored there.
+
+    Every other error is raised: a read that fails must not pass for an empty table.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))

@@ -2,9 +2,8 @@
 
 The window stream (from `stream_events`) is analysed statelessly (the same filter, peak,
 stride and feature expressions as the batch job). The adaptive monitor keeps, per session
-(identified by the offset that opened it, so eviction-safe), the last-50 baseline and the
-calibration flag; the scaler and LOF model are refitted from the baseline when a batch
-arrives. Sessions idle for longer than the session gap in event time are evicted.
+(identified by the offset that opened it, so eviction-safe), the newest 50 windows of its
+baseline and judges new windows with the function that the batch job uses. Sessions idle for longer than the session gap in event time are evicted.
 """
 
 from __future__ import annotations
@@ -28,11 +27,11 @@ GAP_MS = 1800 * 1000
 MONITOR_STATE = T.StructType(
     [
         T.StructField("baseline", T.ArrayType(T.ArrayType(T.DoubleType()))),
-        T.StructField("calibrated", T.BooleanType()),
         T.StructField("last_ms", T.LongType()),
     ]
 )
 
+JUDGED = ["anomaly_score", "gait_health", "root_cause_feature", "z_score", "current_val", "normal_ref"]
 PASSED = ["timestamp", "end_partition", "end_offset", "end_index", "max_gyr_ms", "val_gyr_hs", "swing_time",
           "stance_time", "stride_time", "stride_cv", "n_strides"]
 
@@ -63,49 +62,41 @@ SCORED = T.StructType(
 )
 
 
-def _restore(state: GroupState) -> tuple[A.SessionMonitor, int]:
-    mon = A.SessionMonitor()
-    last = -1
-    if state.exists:
-        baseline, calibrated, last = state.get
-        mon.baseline = [np.asarray(b, dtype=np.float64) for b in (baseline or [])]
-        if calibrated:
-            mon._refit()
-    return mon, last
-
-
 def monitor_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    mon, last = _restore(state)
+    """Judge a session's new walking windows; resting windows only keep its baseline alive."""
     if state.hasTimedOut:
         state.remove()
         return
     parts = [b for b in batches if len(b)]
     if not parts:
         return
+    stored, last = state.get if state.exists else ([], -1)
     rows = pd.concat(parts, ignore_index=True).sort_values("window_no", kind="stable")
-    out = []
-    feats = rows[A.MODEL_FEATURES].to_numpy(dtype=np.float64)
-    for i, (_, row) in enumerate(rows.iterrows()):
-        r = mon.step(feats[i], bool(row["is_reliable"]))
-        last = max(last, int(row["ts_ms"]))
-        if r["scored"]:
-            out.append((int(key[0]), int(key[1]), int(key[2]), int(row["window_no"]), *[row[c] for c in PASSED],
-                        r["anomaly_score"], r["gait_health"], r["root_cause_feature"], r["z_score"],
-                        r["current_val"], r["normal_ref"]))
-    state.update(([[float(x) for x in b] for b in mon.baseline], bool(mon.calibrated), int(last)))
+    last = max(last, int(rows["ts_ms"].max()))
+    rows = rows[rows["is_walking"].to_numpy(dtype=bool)].reset_index(drop=True)
+    vectors = rows[A.MODEL_FEATURES].to_numpy(dtype=np.float64)
+    baseline = np.array([list(b) for b in stored], dtype=np.float64).reshape(-1, len(A.MODEL_FEATURES))
+    judged, baseline = A.follow_baseline(vectors, rows["is_reliable"].to_numpy(dtype=bool), baseline)
+    state.update((baseline.tolist(), last))
     state.setTimeoutTimestamp(max(last + GAP_MS + 1, state.getCurrentWatermarkMs() + 1))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in SCORED.fields])
+    found = rows[["window_no", *PASSED]].assign(**dict(zip(SESSION_KEY, key)), **{c: judged[c] for c in (*JUDGED, "scored")})
+    found = found[found["scored"].astype(bool)]
+    if len(found):
+        yield found[[f.name for f in SCORED.fields]]
 
 
 def stream_monitor(windows: DataFrame, patients: DataFrame, delay: str = "30 minutes") -> DataFrame:
-    """Scored windows with report and anomaly fields, from a stream of session windows."""
+    """Scored windows with report and anomaly fields, from a stream of session windows.
+
+    Windows at rest reach the state as well: a session is idle when its device is silent, not when
+    its wearer sits down.
+    """
     ship_package(windows.sparkSession)
     analysed = S.analyse_windows(windows.withWatermark("timestamp", delay))
-    feats = analysed.filter(F.col("is_walking")).select(
+    feats = analysed.select(
         *SESSION_KEY, "window_no", "timestamp", "end_partition", "end_offset", "end_index",
-        F.unix_millis("timestamp").alias("ts_ms"), *S.feature_columns(),
-    ).withColumn("is_reliable", F.col("n_strides") >= S.RELIABLE_STRIDES)
+        F.unix_millis("timestamp").alias("ts_ms"), F.coalesce("is_walking", F.lit(False)).alias("is_walking"), *S.feature_columns(),
+    ).withColumn("is_reliable", F.coalesce(F.col("n_strides") >= S.RELIABLE_STRIDES, F.lit(False)))
     return feats.groupBy(*SESSION_KEY).applyInPandasWithState(
         monitor_step, SCORED, MONITOR_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
@@ -121,5 +112,8 @@ def sink_scored_batch(scored: DataFrame, patients: DataFrame, users: DataFrame,
         "window_report_id", report_id([F.col("patient_id"), F.col("end_partition"), F.col("end_offset"), F.col("end_index")])
     )
     write_reports(report_rows(results), f"{out}/window_reports")
-    stored = write_anomalies(anomaly_log_rows(results), f"{out}/window_reports", f"{out}/anomaly_logs")
-    write_outbox(alert_outbox(stored.drop("report_month"), patients, users), f"{out}/alert_outbox")
+    anomalies = anomaly_log_rows(results)
+    write_anomalies(anomalies, f"{out}/window_reports", f"{out}/anomaly_logs")
+    # All anomalies of the batch, not only those appended now: a replay after a crash between the
+    # two writes finds them stored, and their alerts are still due. The outbox drops known ones.
+    write_outbox(alert_outbox(anomalies, patients, users), f"{out}/alert_outbox")
