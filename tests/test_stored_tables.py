@@ -3,7 +3,8 @@
 import datetime as dt
 
 import pytest
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from stridelake.operators.anomaly import CALIBRATION_WINDOWS, MAX_BASELINE, follow_baseline
 from stridelake.plans.rollup_jobs import refresh_and_store
@@ -23,10 +24,12 @@ def test_refreshes_of_two_days_keep_both(spark, sf0001, tmp_path):
     assert weeks and weeks < later
 
 
-def test_only_a_missing_path_counts_as_nothing_stored(spark, tmp_path):
+def test_a_failed_read_does_not_count_as_nothing_stored(spark, tmp_path):
     assert stored_table(spark, f"file://{tmp_path}/none") is None
     (tmp_path / "broken").mkdir()
-    with pytest.raises(AnalysisException):
+    assert stored_table(spark, str(tmp_path / "broken")) is None
+    (tmp_path / "broken" / "part-0.parquet").write_text("made up for the test: no parquet file")
+    with pytest.raises((PySparkException, Py4JJavaError)):
         stored_table(spark, str(tmp_path / "broken"))
 
 
