@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.identity import strip_unicode
+from stridelake.functions.json_text import lone_json
 
 JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
 
@@ -42,7 +43,7 @@ def json_kind(v: Column) -> Column:
 def decode_value(value: Column) -> Column:
     """Parse UTF-8 JSON bytes into a VARIANT; null when absent, not UTF-8 or not JSON."""
     text = F.when(F.is_valid_utf8(value), value.cast("string"))
-    return F.from_json(text, "variant", JSON_OPTIONS)
+    return lone_json(text, JSON_OPTIONS)
 
 
 def decode_payload(records: DataFrame) -> DataFrame:
@@ -178,7 +179,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     fast = F.when(F.col("_t").rlike(_CLEAN_PAYLOAD), F.from_json(F.col("_t"), _CLEAN_SCHEMA)["gyro_z"])
     base = base.select("partition", "offset", "timestamp", "key", "_t", fast.alias("_fast"))
     base = base.select("partition", "offset", "timestamp", "key", "_t", "_fast", F.col("_fast").isNotNull().alias("_clean"))
-    v = F.when(~F.col("_clean"), F.from_json(F.col("_t"), "variant", JSON_OPTIONS))
+    v = F.when(~F.col("_clean"), lone_json(F.col("_t"), JSON_OPTIONS))
     base = base.select("partition", "offset", "timestamp", "key", "_t", "_fast", "_clean", v.alias("v"))
     pid, src = resolved_patient(F.col("key"), F.col("v"))
     kind = F.when(F.col("_clean"), F.lit("object")).otherwise(json_kind(F.col("v")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions import periods as P
 from stridelake.operators import facts as X
+from stridelake.session import materialize
 from stridelake.sources.tables import Tables
 
 DEFAULT_TODAY = dt.date(2026, 6, 1)
@@ -41,6 +42,31 @@ def retention_purge(spark: SparkSession, base: str, today: dt.date | str = DEFAU
     return X.retention_purge(t.window_reports, t.anomaly_logs, P.as_date(today), retention_days)
 
 
+def purge_and_store(spark: SparkSession, store: str, today: dt.date | str, retention_days: int = DEFAULT_RETENTION_DAYS) -> list[str]:
+    """Purge the month-partitioned `window_reports` below `store` and return the months rewritten.
+
+    Only months that lose rows are written again. The cutoff is stored first, in `purged_before`;
+    the rollup refreshes leave earlier days alone, whose reports are no longer complete.
+    """
+    day = P.as_date(today)
+    reports, anomalies = (spark.read.parquet(f"{store}/{name}") for name in ("window_reports", "anomaly_logs"))
+    cutoff = day - dt.timedelta(days=retention_days)
+    spark.createDataFrame([(cutoff,)], "cutoff date").write.mode("append").parquet(f"{store}/purged_before")
+    expired = reports.where(F.col("report_month") <= f"{cutoff:%Y-%m}")
+    remaining = X.retention_purge(expired, anomalies, day, retention_days)
+    before = expired.groupBy("report_month").agg(F.count("*").alias("before"))
+    after = remaining.groupBy("report_month").agg(F.count("*").alias("after"))
+    shrunk = before.join(after, "report_month", "left").where("before > coalesce(after, 0)")
+    months = {row.report_month: row.after for row in shrunk.collect()}
+    if months:
+        kept = materialize(remaining.where(F.col("report_month").isin(*months)))
+        X.write_partitioned(kept, f"{store}/window_reports")
+        for month in (m for m, after in months.items() if after is None):
+            # A dynamic overwrite leaves partitions without new rows as they are.
+            kept.limit(0).drop("report_month").write.mode("overwrite").parquet(f"{store}/window_reports/report_month={month}")
+    return sorted(months)
+
+
 REALIGN_ANOMALIES_SQL = """
 SELECT a.anomaly_id, a.window_id, w."timestamp" AS "timestamp", a."timestamp" AS old_timestamp,
        w."timestamp" <> a."timestamp" AS moved

@@ -164,10 +164,12 @@ def refresh_and_store(spark: SparkSession, base: str, store: str, today: dt.date
     and year recomputed from daily rows and merged into the coarse tables below `store`.
 
     All tables are staged in a new folder before the first is replaced, so a run that fails while
-    it computes changes nothing. If it fails while it replaces them, the staged ones are whole. Other patients' and periods' rows are carried over unchanged.
+    it computes changes nothing. If it fails while it replaces them, the staged ones are whole. Other patients' and periods' rows are
+    carried over unchanged, and so is everything if the day's reports have been purged.
     """
     import uuid
 
+    from stridelake.operators.facts import purged_before
     from stridelake.sources.tables import MEASURE_COLUMNS, stored_table
 
     day = P.yesterday(today)
@@ -175,6 +177,8 @@ def refresh_and_store(spark: SparkSession, base: str, store: str, today: dt.date
     reports = t.window_reports
     stored_daily = stored_table(spark, f"{store}/daily_averages")
     stored_daily = t.daily_averages if stored_daily is None else stored_daily
+    if day < purged_before(spark, store):
+        return stored_daily
     daily = R.refresh_daily_for_day(reports, stored_daily, day)
     run = uuid.uuid4().hex
     staged = f"{store}/_staged_{run}"

@@ -32,6 +32,7 @@ def build_session(
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "512")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")  # the last of repeated JSON keys counts
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from stridelake.functions.json_text import lone_json
 from stridelake.operators import requests as RQ
 from stridelake.sources.tables import API_REQUESTS, CARETAKERS, PATIENTS, USERS
 
@@ -81,3 +84,33 @@ def test_link_and_unlink_in_order(spark):
     ])
     got = {r.patient_id: r.caretaker_id for r in RQ.caretaker_link_merge(reqs, users, carers, patients).collect()}
     assert got == {10: 200}
+
+
+def test_a_body_is_one_json_value(spark):
+    texts = ['{"a":1}', ' [1, 2] ', "null", '{"a":1} xyz', "1 2", "1,2", "1] x", "1}", "1}]", "", "{bad", '{"a":1,"a":2}', None]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    read = frame.select("i", lone_json(F.col("t")).cast("string").alias("v"), lone_json(F.col("t")).isNotNull().alias("ok")).orderBy("i").collect()
+    assert [r.ok for r in read] == [True] * 3 + [False] * 8 + [True, False]
+    assert read[11].v == '{"a":2}'
+
+
+def test_merged_tables_give_new_rows_fresh_ids(spark):
+    users = _users(spark, [(1, "care", "c@x.org", "caretaker"), (2, "pat", "p@x.org", "patient")])
+    carers = spark.createDataFrame([(7, 9, "Old", "One", T0)], CARETAKERS)
+    patients = spark.createDataFrame([(10, 4, 7, "A", "B", 30, 170.0, 70.0, "tok", T0)], PATIENTS)
+    reqs = _req(spark, [
+        ("1", 1, "create_profile", '{"first_name":"C","last_name":"D"}', 1),
+        ("2", 2, "create_profile", '{"first_name":"E","last_name":"F","age":30,"height":170,"weight":70}', 2),
+        ("3", None, "register", '{"username":"newname","email":"n@x.org","password":"password1","role":"patient"}', 3),
+        ("4", None, "register", '{"username":"newname","email":"m@x.org","password":"password1","role":"patient"}', 4),
+        ("5", None, "register", '{"username":"newname"} and more', 5),
+    ])
+    merged_patients, merged_carers = RQ.merged_profiles(reqs, users, patients, carers)
+    for merged, old in ((merged_patients, 10), (merged_carers, 7)):
+        ids = [r.id for r in merged.collect()]
+        assert len(ids) == len(set(ids)) == 2 and old in ids and min(ids) == old
+    accepted = RQ.account_load(reqs, users)
+    stored = {r.username: r.id for r in RQ.users_with_accounts(users, accepted).collect()}
+    assert stored.keys() == {"care", "pat", "newname"} and stored["newname"] > 2
+    rejected = {r.request_id: r.reasons for r in RQ.rejected_accounts(reqs, users, accepted).collect()}
+    assert rejected == {"4": ["taken"], "5": ["bad_json"]}

@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from stridelake.operators.anomaly import CALIBRATION_WINDOWS, MAX_BASELINE, follow_baseline
+from stridelake.plans.fact_jobs import partitioned_load, purge_and_store, retention_purge
 from stridelake.plans.rollup_jobs import refresh_and_store
 from stridelake.sources.tables import Tables, stored_table
 
@@ -44,3 +45,24 @@ def test_baseline_state_carries_over_between_calls():
     assert whole == {name: first[name] + second[name] for name in whole}
     assert (kept == end).all() and CALIBRATION_WINDOWS <= len(kept) <= MAX_BASELINE
     assert whole["scored"].index(True) == int(np.flatnonzero(reliable)[CALIBRATION_WINDOWS - 1]) + 1
+
+
+def test_a_purge_rewrites_only_months_that_lose_rows(spark, sf0001, tmp_path):
+    store = str(tmp_path)
+    partitioned_load(spark, sf0001, output=store)
+
+    def files():
+        return {p.parent.name: {q.name for q in p.parent.glob("*.parquet")} for p in tmp_path.glob("window_reports/*/*.parquet")}
+
+    before = files()
+    months = sorted(month.split("=")[1] for month in before)
+    today = dt.date.fromisoformat(f"{months[len(months) // 2]}-01")
+    rewritten = purge_and_store(spark, store, today)
+    after = files()
+    assert rewritten and max(rewritten) < f"{today:%Y-%m}"
+    assert {m.split("=")[1] for m in before if before[m] != after.get(m)} == set(rewritten)
+    left = {r[0] for r in spark.read.parquet(f"{store}/window_reports").select("window_report_id").collect()}
+    assert left == {r[0] for r in retention_purge(spark, sf0001, today=today).select("window_report_id").collect()}
+    assert purge_and_store(spark, store, today) == []
+    refresh_and_store(spark, sf0001, store, today=today)
+    assert stored_table(spark, f"{store}/daily_averages") is None
