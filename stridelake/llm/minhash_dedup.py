@@ -157,8 +157,9 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
         placed = placed.select("bucket", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         asked = members.select(F.col("node").alias("doc_id"))
         sets = stage(map_batches(likely_in(docs, asked, "doc_id"), _shingle_sets, "doc_id long, shingles array<long>"))
-        groups = placed.join(sets.toDF("node", "shingles"), "node").groupBy("bucket", "low", "high")
-        return groups.applyInArrow(lambda group: _set_links(group, percent), "a long, b long")
+        # Without the explicit keys Spark would reuse the partitioning by bucket and compare a whole bucket in one task.
+        pieces = placed.join(sets.toDF("node", "shingles"), "node").repartition("bucket", "low", "high")
+        return pieces.groupBy("bucket", "low", "high").applyInArrow(lambda group: _set_links(group, percent), "a long, b long")
 
     members = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"))
     linked = link_buckets(members, confirm, compare).withColumnRenamed("node", "doc_id")
