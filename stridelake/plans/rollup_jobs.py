@@ -177,7 +177,8 @@ def refresh_and_store(spark: SparkSession, base: str, store: str, today: dt.date
     reports = t.window_reports
     stored_daily = stored_table(spark, f"{store}/daily_averages")
     stored_daily = t.daily_averages if stored_daily is None else stored_daily
-    if day < purged_before(spark, store):
+    cutoff = purged_before(spark, store)
+    if cutoff is not None and day < cutoff:
         return stored_daily
     daily = R.refresh_daily_for_day(reports, stored_daily, day)
     run = uuid.uuid4().hex

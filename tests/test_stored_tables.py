@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from stridelake.operators.anomaly import CALIBRATION_WINDOWS, MAX_BASELINE, follow_baseline
 from stridelake.plans.fact_jobs import partitioned_load, purge_and_store, retention_purge
 from stridelake.plans.rollup_jobs import refresh_and_store
+from stridelake.plans.stream_jobs import store_stopped_days
 from stridelake.sources.tables import Tables, stored_table
 
 
@@ -66,3 +67,20 @@ def test_a_purge_rewrites_only_months_that_lose_rows(spark, sf0001, tmp_path):
     assert purge_and_store(spark, store, today) == []
     refresh_and_store(spark, sf0001, store, today=today)
     assert stored_table(spark, f"{store}/daily_averages") is None
+
+
+def test_session_stops_refresh_their_day_unless_it_was_purged(spark, sf0001, tmp_path):
+    tables = Tables(spark, sf0001)
+    report = tables.window_reports.join(tables.patients.selectExpr("id AS patient_id", "user_id"), "patient_id").where("user_id IS NOT NULL").first()
+    stop = [("stop", report.user_id, "stop_session", None, report.timestamp)]
+    stops = spark.createDataFrame(stop, tables.api_requests.schema)
+    weeks = []
+    for name, purged in (("whole", False), ("purged", True)):
+        store = f"{tmp_path}/{name}"
+        if purged:
+            cutoff = report.timestamp.date() + dt.timedelta(days=2)
+            spark.createDataFrame([(cutoff,)], "cutoff date").write.parquet(f"{store}/purged_before")
+        store_stopped_days(spark, stops, sf0001, store)
+        stored = stored_table(spark, f"{store}/weekly_averages")
+        weeks.append(0 if stored is None else stored.count())
+    assert weeks == [1, 0]
