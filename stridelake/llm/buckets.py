@@ -42,7 +42,8 @@ def link_buckets(
             marked = members.join(labels, "node", "left").select(
                 "bucket", "node", F.coalesce("component", "node").alias("component")
             )
-        unfinished = (
+        # Stored first, so that the join reads it plainly and Spark can split the members of a large bucket.
+        unfinished = stage(
             marked.groupBy("bucket")
             .agg(
                 F.count("*").alias("size"),

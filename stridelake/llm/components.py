@@ -22,25 +22,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.select(F.col("a").alias("a"), F.col("b").alias("b")).where("a <> b")
     edges = stage(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    merged, step = None, 0
+    merges = []
     while not edges.isEmpty():
-        step += 1
+        # The first priorities are the plain hashes, by which `link_buckets` chooses whom it compares with all others.
+        seed = [F.lit(len(merges))] if merges else []
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        best = F.min(F.struct(F.xxhash64("b", F.lit(step)).alias("rank"), F.col("b").alias("node")))
-        own = F.struct(F.xxhash64("a", F.lit(step)).alias("rank"), F.col("a").alias("node"))
-        into = stage(both.groupBy("a").agg(best.alias("best")).select("a", F.least("best", own)["node"].alias("into")))
-        if merged is None:
-            merged = into.select(F.col("a").alias("node"), "into")
-        else:
-            merged = stage(
-                merged.join(into.select(F.col("a").alias("into"), F.col("into").alias("next")), "into", "left")
-                .select("node", F.coalesce("next", "into").alias("into"))
-            )
-        moved = edges.join(into.withColumnRenamed("into", "x"), "a").join(
-            into.select(F.col("a").alias("b"), F.col("into").alias("y")), "b"
-        )
+        best = F.min(F.struct(F.xxhash64("b", *seed).alias("rank"), F.col("b").alias("node")))
+        own = F.struct(F.xxhash64("a", *seed).alias("rank"), F.col("a").alias("node"))
+        into = stage(both.groupBy("a").agg(best.alias("best")).select(F.col("a").alias("node"), F.least("best", own)["node"].alias("into")))
+        merges.append(into)
+        moved = edges.join(into.toDF("a", "x"), "a").join(into.toDF("b", "y"), "b")
         edges = stage(moved.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-    if merged is None:
+    if not merges:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    # Later steps hold fewer nodes, so following them from the last to the first moves each node about once.
+    merged = merges.pop()
+    while merges:
+        merged = merges.pop().join(merged.toDF("into", "next"), "into", "left").select("node", F.coalesce("next", "into").alias("into"))
+    merged = stage(merged)
     smallest = merged.groupBy("into").agg(F.min("node").alias("component"))
     return stage(merged.join(smallest, "into").select("node", "component"))

@@ -151,7 +151,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
         )
 
     def compare(members: DataFrame) -> DataFrame:
-        parts = members.groupBy("bucket").agg(F.ceil(F.count("*") / PIECE).cast("int").alias("parts"))
+        parts = stage(members.groupBy("bucket").agg(F.ceil(F.count("*") / PIECE).cast("int").alias("parts")))
         own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
         placed = members.join(parts, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         placed = placed.select("bucket", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
