@@ -40,9 +40,11 @@ def near_duplicate_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Dat
     distinct = lines.where(F.trim("text") != "").groupBy("text").agg(place, F.count("*").alias("copies"))
     distinct = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    # Two bytes a character, so a shingle is found without counting characters from the start.
-    last = F.greatest(F.length(F.encode("text", "UTF-16BE")) / 2 - SHINGLE, F.lit(0)).cast("int")
-    places = distinct.select("node", F.encode("text", "UTF-16BE").alias("code"), F.explode(F.sequence(F.lit(0), last)).alias("at"))
+    # Two bytes a character, so a shingle is found without counting characters from the start. The places
+    # are computed from the code itself: Spark then encodes a line once and not again for every shingle.
+    coded = distinct.select("node", F.encode("text", "UTF-16BE").alias("code"))
+    last = F.greatest(F.length("code") / 2 - SHINGLE, F.lit(0)).cast("int")
+    places = coded.select("node", "code", F.explode(F.sequence(F.lit(0), last)).alias("at"))
     hashed = places.select("node", F.hash(F.expr(f"substring(code, 2 * at + 1, {2 * SHINGLE})")).alias("code"))
     least = [F.min(F.col("code").bitwiseXOR(F.hash(F.lit(k)))).alias(f"m{k}") for k in range(BANDS * BAND_ROWS)]
     signatures = stage(hashed.groupBy("node").agg(*least).select("node", F.array(*(f"m{k}" for k in range(len(least)))).alias("signature")))

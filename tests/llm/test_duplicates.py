@@ -87,11 +87,12 @@ def test_duplicates_of_an_empty_table_and_of_rows_without_id(spark):
 def test_similar_lines_form_one_component(spark):
     line = "the quick brown fox jumps over the lazy dog near the river bank at noon"
     other = "completely different words stand in this second line of the small text"
-    docs = [(1, f"{line}\n\nab"), (2, f"{other}\n{line}"), (3, line.replace("noon", "dawn")), (4, "ab"), (5, None), (None, "lonely line")]
+    docs = [(1, f"{line}\n\nab"), (2, f"{other}\n{line}"), (3, line.replace("noon", "dawn")), (4, "ab"), (5, None), (None, "lonely line"), (6, "long words " * 9_000)]
     rows = near_duplicate_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     found = {(r.doc_id, r.line): (r.copies, r.component_doc_id, r.component_line, r.kept) for r in rows}
     assert found == {
         (1, 0): (2, 1, 0, True), (3, 0): (1, 1, 0, False), (2, 0): (1, 2, 0, True), (1, 2): (2, 1, 2, True), (None, 0): (1, None, 0, True),
+        (6, 0): (1, 6, 0, True),
     }
 
 
