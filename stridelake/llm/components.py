@@ -40,5 +40,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     while merges:
         merged = merges.pop().join(merged.toDF("into", "next"), "into", "left").select("node", F.coalesce("next", "into").alias("into"))
     merged = stage(merged)
-    smallest = merged.groupBy("into").agg(F.min("node").alias("component"))
+    # Stored, so that Spark can split the join's rows of a very large component over tasks.
+    smallest = stage(merged.groupBy("into").agg(F.min("node").alias("component")))
     return stage(merged.join(smallest, "into").select("node", "component"))
