@@ -1,10 +1,12 @@
 """Near-duplicate embeddings by a pivot-permutation index.
 
-A sample of the vectors serves as reference points. Each vector is described by its nearest
-reference points in order, and an inverted list holds, per label and reference point, the vectors
-that name it. Vectors meet in the lists they share; those that share enough points and whose
-cosine reaches the threshold are links. Every pair is counted in the list of its lowest shared
-point only, so lists return counts and a spanning forest instead of pairs.
+A sample of the vectors serves as reference points, thinned so that no two of them are alike: a
+dense group then has few points of its own, and its members name the same ones. Each vector is
+described by its nearest reference points in order, and an inverted list holds, per label and
+reference point, the vectors that name it. Vectors meet in the lists they share; those that
+share enough points and whose cosine reaches the threshold are links. Every pair is counted in
+the list of its lowest shared point only, so lists return counts and a spanning forest instead
+of pairs.
 """
 
 from __future__ import annotations
@@ -44,6 +46,23 @@ def _unit(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.array(rows, np.int64), found
 
 
+def _apart(points: np.ndarray, closest: float) -> np.ndarray:
+    """The points, in order, whose cosine with every point kept before them is below `closest`."""
+    kept = points[:0]
+    for start in range(0, len(points), 1024):
+        block = points[start : start + 1024]
+        free = np.ones(len(block), bool)
+        for part in range(0, len(kept), 8192):
+            free &= (block @ kept[part : part + 8192].T < closest).all(axis=1)
+        block = block[free]
+        near, free = block @ block.T >= closest, np.ones(len(block), bool)
+        for i in range(len(block)):
+            if free[i]:
+                free[i + 1 :] &= ~near[i, i + 1 :]
+        kept = np.concatenate([kept, block[free]])
+    return kept
+
+
 def _group_links(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links inside one list, or between two pieces of it: counts per vector and a forest."""
     group = group.drop_duplicates("vec_id").sort_values(["piece", "vec_id"])
@@ -76,8 +95,9 @@ def linked_vectors(vectors: DataFrame, threshold: float = SIMILAR, pivots: int |
     row: vec_id, n_links (other vectors linked directly), component_id (the smallest vec_id
     reachable over links, itself included) and kept (vec_id = component_id). Vectors that are null,
     empty, zero or hold null or non-finite components link with nothing, nor do those without
-    label or id. Rows that repeat a vec_id are one vector. `pivots` defaults to eight times the
-    square root of the number of vectors, at most 65,536, which are sent to all executors.
+    label or id. Rows that repeat a vec_id are one vector. `pivots` is the size of the sample that
+    reference points are taken from, by default eight times the square root of the number of vectors
+    and at most 65,536; the points are sent to all executors.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -91,7 +111,9 @@ def linked_vectors(vectors: DataFrame, threshold: float = SIMILAR, pivots: int |
     by_size: dict[int, list[np.ndarray]] = {}
     for vector in _unit(chosen)[1]:
         by_size.setdefault(len(vector), []).append(vector)
-    shared = spark.sparkContext.broadcast({size: np.stack(found).astype(np.float32) for size, found in by_size.items()})
+    # Points closer than the square of the threshold would split a group that has links between them.
+    points = {size: _apart(np.stack(found).astype(np.float32), threshold**2) for size, found in by_size.items()}
+    shared = spark.sparkContext.broadcast(points)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -114,6 +114,16 @@ def test_vector_links_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 906))
 
 
+def test_links_inside_a_large_dense_group(spark):
+    rng = np.random.default_rng(8)
+    dense = rng.normal(size=64) + rng.normal(size=(3000, 64)) * 0.22
+    vectors = np.concatenate([dense, rng.normal(size=(5000, 64))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = int((unit @ unit.T >= 0.93).sum()) - len(unit)
+    table = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, label int, embedding array<double>")
+    assert 0.97 * links <= sum(r.n_links for r in linked_vectors(table).collect()) <= links
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)] + [(3, 3), (None, 4), (60, 59)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
