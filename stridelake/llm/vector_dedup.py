@@ -76,7 +76,7 @@ def _group_links(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     np.fill_diagonal(linked, False)
     if group["low"].iloc[0] != group["high"].iloc[0]:
         linked &= pieces[:, None] != pieces
-    linked &= names @ names.T >= SHARED
+    linked &= names @ names.T >= min(SHARED, names[0].sum())  # a vector length may have a single point
     forest = np.arange(len(group))
     while True:
         lower = np.minimum(forest, np.where(linked, forest, len(group)).min(axis=1))

@@ -124,6 +124,13 @@ def test_links_inside_a_large_dense_group(spark):
     assert 0.97 * links <= sum(r.n_links for r in linked_vectors(table).collect()) <= links
 
 
+def test_equal_vectors_of_a_rare_length_are_linked(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, 0, rng.normal(size=8).tolist()) for i in range(300)] + [(1000 + i, 0, [1.0, 2.0, 3.0]) for i in range(3)]
+    found = linked_vectors(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>"), pivots=20).where("vec_id >= 1000")
+    assert [(r.n_links, r.component_id) for r in found.collect()] == [(2, 1000)] * 3
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)] + [(3, 3), (None, 4), (60, 59)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
