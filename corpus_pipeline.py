@@ -6,7 +6,7 @@ return the columns of `documents`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.llm import exact_dedup, language, minhash_dedup, mixing, piece_codec
@@ -17,27 +17,46 @@ from stridelake.llm.jobs import default_model_file
 LEAST_CONFIDENCE = 0.5
 
 
-def _keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Rows of `docs` whose doc_id `decisions(doc_id, kept)` keeps for any of its rows."""
-    kept = decisions.where("kept").select("doc_id").distinct()
-    # Only ids are compared, and a row without one cannot be told from others without: it stays if any does.
-    return docs.join(kept.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with a key for every row, since ids may repeat or be missing; stored, so that keys stay the same."""
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Texts with their row keys in place of ids."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _keep(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    return rows.join(kept, "_row", "left_semi").drop("_row")
+
+
+def _one_of_each(rows: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """The row that `best` names of each group in `groups(_row, group)`."""
+    chosen = rows.select("_row", "doc_id").join(groups, "_row").groupBy("group").agg(best.alias("best"))
+    return _keep(rows, chosen.select("best._row"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents without letters or in no language that the corpus is labelled with."""
-    found = language.identify_languages(docs, language.fit_languages(docs))
-    return _keep(docs, found.select("doc_id", ((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_CONFIDENCE)).alias("kept")))
+    rows = _numbered(docs)
+    found = language.identify_languages(_by_row(rows), language.fit_languages(rows))
+    known = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_CONFIDENCE))
+    return _keep(rows, known.select(F.col("doc_id").alias("_row")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of identical texts stays."""
-    return _keep(docs, exact_dedup.exact_duplicates(docs))
+    """One document of each group of identical texts stays, the one with the largest id."""
+    rows = _numbered(docs)
+    groups = exact_dedup.exact_duplicates(_by_row(rows)).select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group"))
+    return _one_of_each(rows, groups, F.max(F.struct("doc_id", "_row")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of nearly identical texts stays."""
-    return _keep(docs, minhash_dedup.near_duplicates(docs))
+    """One document of each group of nearly identical texts stays, the one with the smallest id."""
+    rows = _numbered(docs)
+    groups = minhash_dedup.near_duplicates(_by_row(rows)).select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
+    return _one_of_each(rows, groups, F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

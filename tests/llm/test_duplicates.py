@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from stridelake.llm.components import connected_components
 from stridelake.llm.exact_dedup import exact_duplicates
 from stridelake.llm.line_dedup import near_duplicate_lines
@@ -84,6 +85,17 @@ def test_duplicates_of_an_empty_table_and_of_rows_without_id(spark):
     assert {(r.doc_id, r.keep_id, r.group_size) for r in exact_duplicates(nameless).collect()} == {(None, 1, 3), (1, 1, 3)}
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat_or_are_missing(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near, other = " ".join(words), " ".join([*words[:-1], "x"]), "another text"
+    docs = spark.createDataFrame([(1, text), (1, text), (2, near), (2, near), (2, other), (None, text), (None, "c"), (None, "c")], "doc_id long, text string")
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted(map(tuple, exact.collect()), key=str) == sorted([(1, text), (2, near), (2, other), (None, "c")], key=str)
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, text), (2, other), (None, "c")], key=str)
+
+
 def test_similar_lines_form_one_component(spark):
     line = "the quick brown fox jumps over the lazy dog near the river bank at noon"
     other = "completely different words stand in this second line of the small text"
