@@ -32,8 +32,11 @@ LOOK_ALIKES = {
 #: Labelled texts of each class that the fit takes, about.
 TEXTS_PER_CLASS = 5000
 LEAST_TEXTS = 3
-LONGEST_DISGUISE = 64
-_SUBSTITUTE, _SPLIT_MIN = math.log(0.2), 3
+#: Longer words are decoded each time they occur instead of being remembered.
+LONGEST_KNOWN = 64
+#: Longest word looked for among others in a run of single letters.
+LONGEST_SPELT = 64
+_SUBSTITUTE, _NEARLY, _SPELT_LEAST = math.log(0.2), math.log(100), 3
 _PLAIN = np.zeros(256, bool)
 _PLAIN[97:123] = _PLAIN[128:] = True
 _SOLID_CORE = _PLAIN.copy()
@@ -69,30 +72,76 @@ class Restorer:
     def restore(self, word: str) -> str:
         """The likeliest letters behind a lower-case word; runs of a letter may stand for one or two."""
         word = re.sub(r"^([$@])\1+|([$@])\2+$", "", word)  # repeated signs at an end are ornaments
+        if len(word) > LONGEST_KNOWN:
+            return self._decode(word)
         if word not in self.known:
             if len(self.known) > 200_000:
                 self.known.clear()
             self.known[word] = self._decode(word)
         return self.known[word]
 
+    def spelt(self, signs: list[str], gaps: list[int]) -> set[str]:
+        """Words that single signs may spell one after another, `gaps` apart.
+
+        They are read as one word, as words parted by the wider gaps, and as words parted wherever
+        that is likely.
+        """
+        whole = self.restore("".join(signs))
+        words, start = {whole} | self._parted(whole), 0
+        for end in [i + 1 for i, gap in enumerate(gaps) if gap > min(gaps)] + [len(signs)]:
+            if end - start >= _SPELT_LEAST:
+                words.add(self.restore("".join(signs[start:end])))
+            start = end
+        return words
+
+    def _parted(self, text: str) -> set[str]:
+        """Words in the ways to put spaces into `text` that are nearly as likely as the best way."""
+        size, padded = len(text), "  " + text
+        inner = np.cumsum([0.0] + [self._step(padded[i : i + 2], padded[i + 2]) for i in range(size)])
+        # A word's first two letters and its end follow a space or come before one.
+        first = np.array([self._step(padded[i + 1] + " ", text[i]) for i in range(size)])
+        second = np.array([self._step(" " + text[i], text[i + 1]) - inner[i + 2] for i in range(size - 1)] + [0.0])
+        end = np.array([0.0] + [self._step(padded[i : i + 2], " ") for i in range(1, size + 1)])
+        alone = np.array([self._step(" " + letter, " ") for letter in text])
+
+        def chances(i: np.ndarray | int, j: np.ndarray | int) -> np.ndarray:
+            return first[i] + np.where(np.subtract(j, i) == 1, alone[i], second[i] + inner[j] + end[j])
+
+        before, after = np.zeros(size + 1), np.zeros(size + 1)
+        for j in range(1, size + 1):
+            i = np.arange(max(0, j - LONGEST_SPELT), j)
+            before[j] = (before[i] + chances(i, j)).max()
+        for i in range(size - 1, -1, -1):
+            j = np.arange(i + 1, min(size, i + LONGEST_SPELT) + 1)
+            after[i] = (chances(i, j) + after[j]).max()
+        words = set()
+        for i in range(size):
+            j = np.arange(i + 1, min(size, i + LONGEST_SPELT) + 1)
+            words.update(text[i:k] for k in j[before[i] + chances(i, j) + after[j] >= before[size] - _NEARLY])
+        return words
+
     def _decode(self, word: str) -> str:
-        paths = {"  ": (0.0, "")}
+        paths: dict[str, tuple[float, tuple]] = {"  ": (0.0, ())}
         for match in re.finditer(r"(.)\1*", word, re.DOTALL):
             sign, run = match[1], len(match[0])
             letters = [(sign, 0.0)] if sign.isalpha() else [(x, _SUBSTITUTE) for x in LOOK_ALIKES.get(sign, "")]
             if not letters:  # dots and dashes only set letters apart
                 continue
             ways = [(x * n, cost) for x, cost in letters for n in ((1, 2) if run > 2 else (run,))]
-            ahead: dict[str, tuple[float, str]] = {}
+            ahead: dict[str, tuple[float, tuple]] = {}
             for state, (score, text) in paths.items():
                 for piece, cost in ways:
                     now, total = state, score + cost
                     for letter in piece:
                         total, now = total + self._step(now, letter), now[1] + letter
                     if now not in ahead or total > ahead[now][0]:
-                        ahead[now] = (total, text + piece)
+                        ahead[now] = (total, (text, piece))  # linked, so that a long word costs no copies
             paths = ahead
-        return max((score + self._step(state, " "), text) for state, (score, text) in paths.items())[1]
+        text, pieces = max(((score + self._step(state, " "), text) for state, (score, text) in paths.items()), key=lambda x: x[0])[1], []
+        while text:
+            text, piece = text
+            pieces.append(piece)
+        return "".join(reversed(pieces))
 
 
 def restored_words(texts: pa.Array, restorer: Restorer) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +163,7 @@ def restored_words(texts: pa.Array, restorer: Restorer) -> tuple[np.ndarray, np.
     if len(data) > 2:
         drawn[3:] = np.cumsum((data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]))
     letters, sizes = plain[ends] - plain[starts], ends - starts
-    odd = (letters > 0) & ((letters < sizes) | (drawn[ends] > drawn[np.minimum(starts + 2, ends)])) & (sizes <= LONGEST_DISGUISE)
+    odd = (letters > 0) & ((letters < sizes) | (drawn[ends] > drawn[np.minimum(starts + 2, ends)]))
     more, owners = [], []
     for i in np.flatnonzero(odd).tolist():
         more.append(restorer.restore(data[starts[i] : ends[i]].tobytes().decode(errors="replace")))
@@ -124,10 +173,12 @@ def restored_words(texts: pa.Array, restorer: Restorer) -> tuple[np.ndarray, np.
     fresh = (np.diff(single, prepend=-2) != 1) | (np.diff(owner[single], prepend=-1) != 0)
     bounds = np.append(np.flatnonzero(fresh), len(single))
     for a, b in zip(bounds[:-1], bounds[1:]):
-        if _SPLIT_MIN < b - a <= LONGEST_DISGUISE:
-            spelt = b"".join(data[starts[i] : ends[i]].tobytes() for i in single[a:b]).decode(errors="replace")
-            more.append(restorer.restore(spelt))
-            owners.append(owner[single[a]])
+        if b - a >= _SPELT_LEAST:
+            run = single[a:b]
+            signs = [data[starts[i] : ends[i]].tobytes().decode(errors="replace") for i in run]
+            words = restorer.spelt(signs, (starts[run[1:]] - ends[run[:-1]]).tolist())
+            more += words
+            owners += [owner[run[0]]] * len(words)
     if more:
         raw = [x.encode() for x in more]
         edges = np.cumsum([0, *map(len, raw)])

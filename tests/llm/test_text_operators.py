@@ -120,3 +120,17 @@ def test_disguised_insults_score_like_plain_ones(spark):
     cases = {0: "you 1d10t", 1: "an i d i o t here", 2: "m0r0n", 3: "idiiiiiot!", 4: "river stone 2024", 5: None, 6: ""}
     found = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(list(cases.items()), "doc_id long, text string"), model).collect()}
     assert all(found[i] >= 0.7 for i in range(4)) and all(found[i] < 0.7 for i in range(4, 7))
+
+
+def test_insults_inside_runs_of_single_letters(spark):
+    """The insults and their disguises are made up for the test."""
+    random.seed(6)
+    plain = ["river", "stone", "window", "garden", "paper", "bridge", "yellow", "morning", "a", "you", "are"]
+    rows = [(i, " ".join(random.choices(plain, k=12)) + (f" {['idiot', 'git', 'moron'][i % 3]}" if i % 4 == 0 else "")) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = fit_toxicity(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int"))
+    spaced = " ".join("you are a moron")
+    cases = ["a i d i o t", "river g i t stone", spaced, " ".join("river stone window garden paper bridge yellow morning river stone idiot".replace(" ", "")), "1d" + "1" * 70 + "0t"]
+    cases += [" ".join("river stone window garden".replace(" ", "")), "x 1 2 3 4"]
+    found = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string"), model).collect()}
+    assert [found[i] >= 0.7 for i in range(7)] == [True] * 5 + [False] * 2, found
