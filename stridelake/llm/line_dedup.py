@@ -15,10 +15,10 @@ from stridelake.llm.common import likely_in, stage
 
 SIMILAR_PERCENT = 75
 SHINGLE = 5
-BANDS = 8
-BAND_ROWS = 3
-#: Lines at the threshold agree on 18 of 24 least hashes, give or take 2.1.
-AGREEING = 10
+BANDS = 20
+BAND_ROWS = 4
+#: Lines at the threshold agree on 60 of 80 least hashes, give or take 3.9; four deviations are allowed.
+AGREEING = 44
 
 
 def _shingles(line: Column) -> Column:
@@ -46,7 +46,8 @@ def near_duplicate_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Dat
     last = F.greatest(F.length("code") / 2 - SHINGLE, F.lit(0)).cast("int")
     places = coded.select("node", "code", F.explode(F.sequence(F.lit(0), last)).alias("at"))
     hashed = places.select("node", F.hash(F.expr(f"substring(code, 2 * at + 1, {2 * SHINGLE})")).alias("code"))
-    least = [F.min(F.col("code").bitwiseXOR(F.hash(F.lit(k)))).alias(f"m{k}") for k in range(BANDS * BAND_ROWS)]
+    # Hashed again under every key: an exclusive or with the key alone would keep most of the order of the codes.
+    least = [F.min(F.hash("code", F.lit(k))).alias(f"m{k}") for k in range(BANDS * BAND_ROWS)]
     signatures = stage(hashed.groupBy("node").agg(*least).select("node", F.array(*(f"m{k}" for k in range(len(least)))).alias("signature")))
     bands = F.array(*(F.xxhash64(F.lit(b), *(F.col("signature")[b * BAND_ROWS + r] for r in range(BAND_ROWS))) for b in range(BANDS)))
 

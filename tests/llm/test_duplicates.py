@@ -108,6 +108,15 @@ def test_similar_lines_form_one_component(spark):
     }
 
 
+def test_short_lines_at_the_threshold_are_linked(spark):
+    """The lines are random letters made up for the test; each pair shares 12 of 16 shingles."""
+    random.seed(10)
+    pairs = [("".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=16)), "".join(random.sample("abcdefghijklmnopqrstuvwxyz", 4))) for _ in range(3000)]
+    text = "\n".join(f"{line}{ends[:2]}\n{line}{ends[2:]}" for line, ends in pairs)
+    rows = near_duplicate_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).where("NOT kept").collect()
+    assert 0.995 * len(pairs) <= sum(r.line == r.component_line + 1 for r in rows) == len(rows)
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 24))
