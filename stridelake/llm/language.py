@@ -21,7 +21,7 @@ from stridelake.llm.characters import ORDERS, SLOTS, gram_slots, letters_of, slo
 from stridelake.llm.common import map_batches, text_blocks
 
 UNKNOWN = "und"
-#: Texts that the fit takes of each language, about; the choice is a hash of the text.
+#: Different texts that the fit takes of each language, about; the choice is a hash of the text.
 TEXTS_PER_LANGUAGE = 1000
 #: One text in so many of these calibrates instead.
 CALIBRATION_SHARE = 5
@@ -47,14 +47,16 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_languages(examples: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from `examples(text, lang)`; rows with a null lang or without letters are ignored.
 
-    About `per_language` texts of each language reach the fit; document frequencies cover all.
+    About `per_language` different texts of each language reach the fit, or all where there are
+    fewer; document frequencies cover all rows.
     """
     examples = examples.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     frequencies, texts = slot_totals(examples, per_text=True)
     idf = np.log((1 + texts) / (1 + frequencies)) + 1
-    sizes = examples.groupBy("lang").count()
+    coded = examples.select("lang", F.xxhash64("text").alias("code")).distinct()  # copies of a text count once
+    sizes = coded.groupBy("lang").count()
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) * F.col("count") < per_language * (1 << 30)
-    chosen = examples.join(F.broadcast(sizes), "lang").where(draw).select("text", "lang")  # a row per language
+    chosen = examples.join(F.broadcast(sizes), "lang").where(draw).select("text", "lang").distinct()  # a row per language
     sample = map_batches(chosen, _counted, "lang string, slots array<int>, counts array<int>").toArrow().to_pydict()
     order = sorted(range(len(sample["lang"])), key=lambda i: (sample["lang"][i], sample["slots"][i], sample["counts"][i]))
     languages = sorted(set(sample["lang"]))

@@ -109,6 +109,12 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_languages_with_few_different_texts_are_learned(spark):
+    rows = [(f"{'abcdefgh'[i % 2 + 2 * k]}text {'xyzw'[k]}", f"l{k}") for k in range(4) for i in range(400)]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"), per_language=10)
+    assert model.languages == ["l0", "l1", "l2", "l3"]
+
+
 def test_disguised_insults_score_like_plain_ones(spark):
     """The insults and their disguises are made up for the test."""
     random.seed(6)
