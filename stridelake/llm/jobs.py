@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm import backoff_lm, exact_dedup, language, line_dedup, minhash_dedup, mixing, piece_codec, toxicity, url_rules, vector_dedup
+from stridelake.llm import backoff_lm, exact_dedup, language, line_dedup, minhash_dedup, mixing, piece_codec, substring_dedup, toxicity, url_rules, vector_dedup
 from stridelake.llm.common import id_fold
 
 URL_RULES = (
@@ -102,3 +102,8 @@ def document_scores(spark: SparkSession, base: str) -> DataFrame:
 def near_copied_lines(spark: SparkSession, base: str) -> DataFrame:
     """Groups of nearly equal lines over all documents and the line that stays of each."""
     return line_dedup.near_duplicate_lines(_table(spark, base, "documents"))
+
+
+def unrepeated_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Words that stay of every document once passages of earlier documents are removed."""
+    return substring_dedup.strip_repeats(_table(spark, base, "documents"))

@@ -1,13 +1,13 @@
 """Words and word shingles of many texts at once, as 64-bit fingerprints.
 
 A word is a run of bytes other than space and the control characters tab to carriage return;
-A-Z are lower-cased first. The fingerprint of a word is a polynomial over its bytes, read off a
-running sum, so a block of text is hashed in a few array operations whatever its words are.
+A-Z are lower-cased first. Fingerprints mix in eight bytes of all words at a time, so a block of
+text is hashed in a few array operations.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -34,15 +34,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
-
-
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_BASE, -1, 1 << 64)
-    steps = np.ones((2, size), np.uint64)
-    steps[0, 1:], steps[1, 1:] = np.uint64(_BASE), np.uint64(inverse)
-    return np.cumprod(steps[0]), np.cumprod(steps[1])
+#: What a word's last bytes may fill of an eight-byte piece, by how many are left.
+_FILLED = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+#: Longer words get their fingerprint from a hash function of their own, one at a time.
+_PIECED_BYTES = 64
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
@@ -73,13 +68,31 @@ def spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.flatnonzero(solid & (~before | cut[:-1])), np.flatnonzero(solid & (~after | cut[1:])) + 1
 
 
-def span_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit fingerprints of byte ranges; equal ranges have equal fingerprints."""
-    size = 1 << max(22, int(len(data)).bit_length())
-    up, down = _powers(size)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+def span_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """64-bit fingerprints of byte ranges; equal ranges have equal fingerprints.
+
+    Another `seed` gives fingerprints that are independent of these.
+    """
+    sizes = ends - starts
+    codes = mix(sizes.astype(np.uint64) + np.uint64((seed + 1) * _BASE % (1 << 64)))
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # the eight bytes from every place on
+    codes = mix(codes ^ (eights[starts] & _FILLED[np.minimum(sizes, 8)]))
+    at = np.flatnonzero(sizes > 8)
+    for done in range(8, _PIECED_BYTES, 8):
+        if not len(at):
+            return codes
+        codes[at] = mix(codes[at] ^ (eights[starts[at] + done] & _FILLED[np.minimum(sizes[at] - done, 8)]))
+        at = at[sizes[at] > done + 8]
+    for i in at.tolist():
+        digest = blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8, salt=seed.to_bytes(8, "little"))
+        codes[i] = int.from_bytes(digest.digest(), "little")
+    return codes
+
+
+def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Fingerprints of sequences from those of their two parts, in order."""
+    return mix(left + np.uint64(_BASE) * mix(right))
 
 
 def words_of(texts: pa.Array) -> Words:
