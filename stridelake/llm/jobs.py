@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm import backoff_lm, exact_dedup, language, line_dedup, minhash_dedup, mixing, piece_codec, substring_dedup, toxicity, url_rules, vector_dedup
+from stridelake.llm import backoff_lm, exact_dedup, language, line_dedup, manifest, minhash_dedup, mixing, piece_codec, substring_dedup, toxicity, url_rules, vector_dedup
 from stridelake.llm.common import id_fold
 
 URL_RULES = (
@@ -107,3 +108,11 @@ def near_copied_lines(spark: SparkSession, base: str) -> DataFrame:
 def unrepeated_texts(spark: SparkSession, base: str) -> DataFrame:
     """Words that stay of every document once passages of earlier documents are removed."""
     return substring_dedup.strip_repeats(_table(spark, base, "documents"))
+
+
+def audited_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Merkle proof of every document, checked against a copy in which a fifth of the texts lost its capitals."""
+    docs = _table(spark, base, "documents")
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    copy = F.when(id_fold("doc_id", 5) == 0, lowered).otherwise(F.col("text"))
+    return manifest.verify_rows(docs, ["doc_id", "source", "lang", "n_chars", "text"], {"text": copy})

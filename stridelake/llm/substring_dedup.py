@@ -6,7 +6,7 @@ from its content alone, so tasks agree on it without a shared table, and a symbo
 words around it: equal passages have equal symbols inside. Every window of words picks the highest
 symbols that lie, with all they depend on, inside the window. Where two windows are equal, so are the
 symbols they pick; a window whose symbols are found once in the corpus is therefore unique. Only the
-others get full names, which are compared over all documents.
+others get full names of 96 bits, which are compared over all documents.
 """
 
 from __future__ import annotations
@@ -152,7 +152,7 @@ def _named_windows(shared, bits: int, window: int):
                     block.column("tag").take(text_row),
                     pa.array((first - offsets[text]).astype(np.int32)),
                     pa.array(window_names(codes, first, window).view(np.int64)),
-                    pa.array(window_names(span_codes(data, starts, ends, seed=1), first, window).view(np.int64)),
+                    pa.array(window_names(span_codes(data, starts, ends, seed=1), first, window).astype(np.uint32).view(np.int32)),
                 ],
                 names=["doc_id", "tag", "at", "name", "name2"],
             )
@@ -213,7 +213,7 @@ def strip_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     bits = partition_bits(docs)
     shared = docs.sparkSession.sparkContext.broadcast(chosen_places(texts, _slots(bits, window), _repeated))
-    windows = map_batches(texts, _named_windows(shared, bits, window), "doc_id long, tag long, at int, name long, name2 long")
+    windows = map_batches(texts, _named_windows(shared, bits, window), "doc_id long, tag long, at int, name long, name2 int")
     origins = windows.groupBy("name", "name2").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("last")).where("origin < last").drop("last")
     repeats = windows.join(origins, ["name", "name2"]).where("doc_id > origin")
     places = stage(repeats.groupBy("doc_id", "tag").agg(F.collect_list("at").alias("windows")))
