@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm import backoff_lm, exact_dedup, language, line_dedup, manifest, minhash_dedup, mixing, piece_codec, substring_dedup, toxicity, url_rules, vector_dedup
+from stridelake.llm import backoff_lm, collocations, exact_dedup, language, line_dedup, manifest, minhash_dedup, mixing, piece_codec, substring_dedup, toxicity, url_rules, vector_dedup
 from stridelake.llm.common import id_fold
 
 URL_RULES = (
@@ -116,3 +116,8 @@ def audited_documents(spark: SparkSession, base: str) -> DataFrame:
     lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
     copy = F.when(id_fold("doc_id", 5) == 0, lowered).otherwise(F.col("text"))
     return manifest.verify_rows(docs, ["doc_id", "source", "lang", "n_chars", "text"], {"text": copy})
+
+
+def strong_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The strongest phrases of every language of the documents."""
+    return collocations.collocations(_table(spark, base, "documents"))

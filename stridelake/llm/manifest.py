@@ -209,7 +209,7 @@ def verify_rows(docs: DataFrame, fields: list[str], claims: dict[str, Column], g
         leaf_digest([F.col(f) for f in fields]).alias("digest"),
         leaf_digest([claims.get(f, F.col(f)) for f in fields]).alias("claimed"),
     )
-    placed = stage(place_leaves(leaves, ["key", "digest"]))
+    placed = stage(place_leaves(stage(leaves), ["key", "digest"]))
     tiers = build_tiers(placed)
 
     # The groups' roots are the leaves of one more tree.
