@@ -183,3 +183,32 @@ def refresh_coarse_for_pairs(daily: DataFrame, stored: DataFrame, grain: str, pa
     keyed = daily.withColumn("_k", key_expr(F.col("report_date")))
     sub = keyed.join(touched.withColumnRenamed(key_col, "_k"), ["patient_id", "_k"], "left_semi").drop("_k")
     return rollup_upsert(stored, coarse_rollup(sub, grain), grain)
+
+
+def compare_rollups(stored: DataFrame, fresh: DataFrame, grain: str, tolerance: float = 1e-6) -> DataFrame:
+    """Each (patient, period) of both tables with its `problem`: 'missing' from `stored`, 'stale' if a
+    measure differs, 'orphan' if not in `fresh`, else null.
+
+    Doubles differ if they lie further apart than `tolerance` times the larger magnitude; null equals
+    only null and NaN only NaN. `wrong_measures` names the differing ones of stale rows in byte order.
+    """
+    keys = ["patient_id", GRAIN_KEYS[grain][0]]
+    sides = [d.select(*keys, F.struct(*MEASURE_COLUMNS).alias(name)) for d, name in ((stored, "s"), (fresh, "f"))]
+    kinds = dict(fresh.select(*MEASURE_COLUMNS).dtypes)
+
+    def differs(name: str) -> Column:
+        a, b = F.col(f"s.{name}"), F.col(f"f.{name}")
+        if kinds[name] != "double":
+            return ~a.eqNullSafe(b)
+        near = ~F.isnan(a) & ~F.isnan(b) & (F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b)))
+        return ~(a.eqNullSafe(b) | F.coalesce(near, F.lit(False)))
+
+    wrong = F.array_compact(F.array(*(F.when(differs(c), F.lit(c)) for c in sorted(MEASURE_COLUMNS))))
+    problem = F.when(F.col("s").isNull(), "missing").when(F.col("f").isNull(), "orphan").when(F.size(wrong) > 0, "stale")
+    return sides[0].join(sides[1], keys, "full_outer").select(
+        *keys,
+        problem.alias("problem"),
+        F.when(problem == "stale", wrong).alias("wrong_measures"),
+        F.col("s.total_steps").alias("stored_steps"),
+        F.col("f.total_steps").alias("computed_steps"),
+    )

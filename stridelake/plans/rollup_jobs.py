@@ -157,41 +157,3 @@ SELECT window_report_id, patient_id, "timestamp", status, gait_health, steps
 FROM window_reports
 WHERE "timestamp" >= TIMESTAMPTZ '2026-03-16 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2026-03-23 00:00:00+00'
 """
-
-
-def refresh_and_store(spark: SparkSession, base: str, store: str, today: dt.date | str = DEFAULT_TODAY) -> DataFrame:
-    """The nightly refresh with its writes: the merged daily table, then D's ISO week, month
-    and year recomputed from daily rows and merged into the coarse tables below `store`.
-
-    All tables are staged in a new folder before the first is replaced, so a run that fails while
-    it computes changes nothing. If it fails while it replaces them, the staged ones are whole. Other patients' and periods' rows are
-    carried over unchanged, and so is everything if the day's reports have been purged.
-    """
-    import uuid
-
-    from stridelake.operators.facts import purged_before
-    from stridelake.sources.tables import MEASURE_COLUMNS, stored_table
-
-    day = P.yesterday(today)
-    t = Tables(spark, base)
-    reports = t.window_reports
-    stored_daily = stored_table(spark, f"{store}/daily_averages")
-    stored_daily = t.daily_averages if stored_daily is None else stored_daily
-    cutoff = purged_before(spark, store)
-    if cutoff is not None and day < cutoff:
-        return stored_daily
-    daily = R.refresh_daily_for_day(reports, stored_daily, day)
-    run = uuid.uuid4().hex
-    staged = f"{store}/_staged_{run}"
-    daily.write.parquet(f"{staged}/daily_averages")
-    daily = spark.read.parquet(f"{staged}/daily_averages")
-    has_reports = bool(R.reports_exist_on(reports, day).take(1))
-    for grain, key in (("weekly", "report_week"), ("monthly", "report_month"), ("yearly", "report_year")):
-        stored = stored_table(spark, f"{store}/{grain}_averages")
-        if stored is None:
-            stored = spark.createDataFrame([], R.coarse_rollup(daily, grain).schema)
-        merged = R.refresh_coarse_for_day(daily, stored, grain, day) if has_reports else stored
-        merged.select(f"{grain}_report_id", "patient_id", key, *MEASURE_COLUMNS).write.parquet(f"{staged}/{grain}_averages")
-    for name in ("daily_averages", "weekly_averages", "monthly_averages", "yearly_averages"):
-        spark.read.parquet(f"{staged}/{name}").write.mode("overwrite").parquet(f"{store}/{name}")
-    return spark.read.parquet(f"{store}/daily_averages")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -59,6 +60,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The name of a new folder below the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/run-{uuid.uuid4().hex}"
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -130,6 +130,18 @@ DAILY_AVERAGES = T.StructType(
     + ROLLUP_MEASURES.fields
 )
 
+WEEKLY_AVERAGES, MONTHLY_AVERAGES, YEARLY_AVERAGES = (
+    T.StructType(
+        [T.StructField(f"{grain}_report_id", T.StringType()), T.StructField("patient_id", T.LongType()), T.StructField(key, kind)]
+        + ROLLUP_MEASURES.fields
+    )
+    for grain, key, kind in (
+        ("weekly", "report_week", T.StringType()),
+        ("monthly", "report_month", T.StringType()),
+        ("yearly", "report_year", T.IntegerType()),
+    )
+)
+
 COHORT_BENCHMARK_DATA = T.StructType(
     [
         T.StructField("age_center", T.IntegerType()),
@@ -158,6 +170,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "window_reports": WINDOW_REPORTS,
     "anomaly_logs": ANOMALY_LOGS,
     "daily_averages": DAILY_AVERAGES,
+    "weekly_averages": WEEKLY_AVERAGES,
+    "monthly_averages": MONTHLY_AVERAGES,
+    "yearly_averages": YEARLY_AVERAGES,
     "cohort_benchmark_data": COHORT_BENCHMARK_DATA,
     "api_requests": API_REQUESTS,
 }

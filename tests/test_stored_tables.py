@@ -8,22 +8,24 @@ from pyspark.errors import PySparkException
 
 from stridelake.operators.anomaly import CALIBRATION_WINDOWS, MAX_BASELINE, follow_baseline
 from stridelake.plans.fact_jobs import partitioned_load, purge_and_store, retention_purge
-from stridelake.plans.rollup_jobs import refresh_and_store
-from stridelake.plans.stream_jobs import store_stopped_days
+from stridelake.plans.stored_rollups import refresh_and_store, store_stopped_days
 from stridelake.sources.tables import Tables, stored_table
+from stridelake.sources.versions import VersionedTables
 
 
 def test_refreshes_of_two_days_keep_both(spark, sf0001, tmp_path):
     store = f"file://{tmp_path}/rollups"
     days = sorted(r[0] for r in Tables(spark, sf0001).window_reports.selectExpr("to_date(timestamp) AS d").where("d IS NOT NULL").distinct().collect())
     first, second = days[0], days[-1]
+
+    def weeks():
+        return {tuple(r) for r in VersionedTables(spark, store).read("weekly_averages").select("patient_id", "report_week").collect()}
+
     refresh_and_store(spark, sf0001, store, today=first + dt.timedelta(days=1))
-    weeks = {tuple(r) for r in spark.read.parquet(f"{store}/weekly_averages").select("patient_id", "report_week").collect()}
-    refresh_and_store(spark, sf0001, store, today=second + dt.timedelta(days=1))
-    stored = {r[0] for r in spark.read.parquet(f"{store}/daily_averages").select("report_date").distinct().collect()}
-    assert {first, second} <= stored
-    later = {tuple(r) for r in spark.read.parquet(f"{store}/weekly_averages").select("patient_id", "report_week").collect()}
-    assert weeks and weeks < later
+    before = weeks()
+    daily = refresh_and_store(spark, sf0001, store, today=second + dt.timedelta(days=1))
+    assert {first, second} <= {r[0] for r in daily.select("report_date").distinct().collect()}
+    assert before and before < weeks()
 
 
 def test_a_failed_read_does_not_count_as_nothing_stored(spark, tmp_path):
@@ -65,8 +67,8 @@ def test_a_purge_rewrites_only_months_that_lose_rows(spark, sf0001, tmp_path):
     left = {r[0] for r in spark.read.parquet(f"{store}/window_reports").select("window_report_id").collect()}
     assert left == {r[0] for r in retention_purge(spark, sf0001, today=today).select("window_report_id").collect()}
     assert purge_and_store(spark, store, today) == []
-    refresh_and_store(spark, sf0001, store, today=today)
-    assert stored_table(spark, f"{store}/daily_averages") is None
+    before = sorted(map(str, Tables(spark, sf0001).daily_averages.collect()))
+    assert sorted(map(str, refresh_and_store(spark, sf0001, store, today=today).collect())) == before
 
 
 def test_session_stops_refresh_their_day_unless_it_was_purged(spark, sf0001, tmp_path):
@@ -74,13 +76,14 @@ def test_session_stops_refresh_their_day_unless_it_was_purged(spark, sf0001, tmp
     report = tables.window_reports.join(tables.patients.selectExpr("id AS patient_id", "user_id"), "patient_id").where("user_id IS NOT NULL").first()
     stop = [("stop", report.user_id, "stop_session", None, report.timestamp)]
     stops = spark.createDataFrame(stop, tables.api_requests.schema)
-    weeks = []
+    week = f"{report.timestamp:%G-W%V}"
+    stored, steps = tables.weekly_averages, []
     for name, purged in (("whole", False), ("purged", True)):
         store = f"{tmp_path}/{name}"
         if purged:
             cutoff = report.timestamp.date() + dt.timedelta(days=2)
             spark.createDataFrame([(cutoff,)], "cutoff date").write.parquet(f"{store}/purged_before")
         store_stopped_days(spark, stops, sf0001, store)
-        stored = stored_table(spark, f"{store}/weekly_averages")
-        weeks.append(0 if stored is None else stored.count())
-    assert weeks == [1, 0]
+        changed = VersionedTables(spark, store).read("weekly_averages").select(*stored.columns).exceptAll(stored)
+        steps.append([(r.patient_id, r.report_week) for r in changed.collect()])
+    assert steps == [[(report.patient_id, week)], []]
