@@ -22,6 +22,16 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def utc_text(ts: Column | str, micros: bool = False) -> Column:
+    """A timestamp as 'yyyy-MM-dd HH:mm:ss' in UTC, with six decimals if `micros`."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    of_day = F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY))
+    second = F.floor(of_day / 1_000_000)
+    clock = [F.floor(second / 3600), F.floor(second / 60) % 60, second % 60]
+    text = F.format_string("%s %02d:%02d:%02d" + (".%06d" if micros else ""), utc_date(ts).cast("string"), *clock, *([of_day % 1_000_000] if micros else []))
+    return F.when(ts.isNotNull(), text)
+
+
 def day_key(d: Column) -> Column:
     """Compact day key, e.g. 20260131."""
     return F.date_format(d, "yyyyMMdd")

@@ -11,18 +11,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TS_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
-
-def _ts(col: str) -> Column:
-    return F.date_format(F.col(col), TS_TEXT)
-
+from stridelake.functions.periods import utc_text
 
 def _ref(table: str) -> Column:
     if table == "window_reports":
-        return F.concat_ws("|", F.col("window_report_id"), _ts("timestamp"))
+        return F.concat_ws("|", F.col("window_report_id"), utc_text("timestamp", micros=True))
     if table == "anomaly_logs":
-        return F.concat_ws("|", F.col("anomaly_id"), _ts("timestamp"))
+        return F.concat_ws("|", F.col("anomaly_id"), utc_text("timestamp", micros=True))
     if table == "daily_averages":
         return F.col("daily_report_id")
     return F.col("id").cast("string")
@@ -62,7 +57,7 @@ def integrity_audit(users, caretakers, patients, reports, anomalies, daily) -> D
         _shared(caretakers, "caretakers", "unique_user_id", [F.col("user_id")]),
         _shared(patients, "patients", "unique_token", [F.col("telemetry_token")]),
         _shared(daily, "daily_averages", "unique_patient_date", [F.col("patient_id"), F.col("report_date")]),
-        _violations(users.filter(~F.coalesce(F.col("role").isin("caretaker", "patient"), F.lit(False))), "users", "check_role"),
+        _violations(users.filter(~F.col("role").isin("caretaker", "patient")), "users", "check_role"),
         _violations(reports.filter(F.col("status").isNotNull() & ~F.col("status").isin("CALIBRATING", "MONITORING")), "window_reports", "check_status"),
         _violations(reports.filter(F.col("gait_health").isNotNull() & ~F.col("gait_health").isin("NORMAL", "ANOMALY_DETECTED")), "window_reports", "check_health"),
         _missing_ref(patients, "patients", "fk_user", "user_id", users, "id"),

@@ -6,10 +6,11 @@ joins and aggregates (no per-row lookups), so it runs unchanged on large account
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.identity import html_escape, normalize_login
+from stridelake.functions.periods import utc_date, utc_text
 
 
 def access_scope(users: DataFrame, caretakers: DataFrame, patients: DataFrame) -> DataFrame:
@@ -80,14 +81,17 @@ def _fmt(col):
     return F.coalesce(col.cast("string"), F.lit("n/a"))
 
 
-def alert_outbox(anomalies: DataFrame, patients: DataFrame, users: DataFrame) -> DataFrame:
-    """One HTML alert per anomaly addressed to the patient's own email; undeliverable when none."""
+def alert_outbox(anomalies: DataFrame, patients: DataFrame, users: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One HTML alert per anomaly addressed to the patient's own email; undeliverable when none.
+
+    `keep` names columns of `anomalies` that the result carries as well.
+    """
     owner = patients.select(F.col("id").alias("patient_id"), "user_id")
     mail = users.select(F.col("id").alias("user_id"), F.col("email").alias("recipient"))
     a = anomalies.join(owner, "patient_id", "left").join(mail, "user_id", "left")
     pid = html_escape(F.col("patient_id").cast("string"))
     cause = html_escape(F.coalesce(F.col("root_cause_feature"), F.lit("unknown")))
-    when = F.date_format(F.col("timestamp"), "yyyy-MM-dd HH:mm:ss 'UTC'")
+    when = F.concat(utc_text("timestamp"), F.lit(" UTC"))
     body = F.concat(
         F.lit("<html><body><h2>Gait anomaly detected</h2><ul>"),
         F.lit("<li>Patient: "), pid, F.lit("</li>"),
@@ -106,6 +110,29 @@ def alert_outbox(anomalies: DataFrame, patients: DataFrame, users: DataFrame) ->
         F.col("recipient").isNull().alias("undeliverable"),
         F.concat(F.lit("Gait anomaly alert for patient "), pid).alias("subject"),
         body.alias("body"),
+        *(keep or []),
+    )
+
+
+def undelivered_alerts(anomalies: DataFrame, patients: DataFrame, users: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Alerts that have a recipient and were never sent, queued per recipient from the oldest on.
+
+    One successful attempt settles an alert, whatever came before or after. Addresses that differ
+    only in case share a queue. Places are counted by day first, so a long queue is no single task.
+    """
+    tries = attempts.groupBy("anomaly_id").agg(
+        F.countDistinct("attempt_id").alias("n_attempts"), F.max("attempted_at").alias("last_attempt_at"), F.count_if(F.col("outcome") == "SENT").alias("sent")
+    )
+    due = anomalies.join(tries, "anomaly_id", "left").where(F.coalesce("sent", F.lit(0)) == 0)
+    open_alerts = alert_outbox(due, patients, users, ["timestamp", "n_attempts", "last_attempt_at"]).where("NOT undeliverable")
+    queued = open_alerts.withColumn("_queue", F.lower("recipient")).withColumn("_day", utc_date("timestamp"))
+    within = Window.partitionBy("_queue", "_day").orderBy("timestamp", "anomaly_id")
+    earlier = Window.partitionBy("_queue").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = queued.groupBy("_queue", "_day").count().withColumn("_before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    placed = queued.withColumn("_at", F.row_number().over(within)).join(days, (queued["_queue"] == days["_queue"]) & queued["_day"].eqNullSafe(days["_day"]))
+    return placed.select(
+        "anomaly_id", "timestamp", "recipient", (F.col("_before") + F.col("_at")).alias("queue_no"), "patient_id",
+        F.coalesce("n_attempts", F.lit(0)).alias("n_attempts"), "last_attempt_at", "subject", "body",
     )
 
 

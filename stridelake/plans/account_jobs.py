@@ -48,6 +48,12 @@ def alert_outbox(spark: SparkSession, base: str) -> DataFrame:
     return D.alert_outbox(t.anomaly_logs, t.patients, t.users)
 
 
+def alert_outbox_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts still to be delivered, in the order of each recipient's queue."""
+    t = Tables(spark, base)
+    return D.undelivered_alerts(t.anomaly_logs, t.patients, t.users, t.alert_deliveries)
+
+
 def normalize_identity(spark: SparkSession, base: str) -> DataFrame:
     """Canonical login identifiers of every account."""
     return D.normalize_identity(Tables(spark, base).users)
@@ -119,6 +125,16 @@ IDENTITY_BACKFILL_SQL = f"""
 SELECT id, username, COALESCE(email, username || '@{PLACEHOLDER_DOMAIN}') AS email, role, created_at, updated_at FROM users
 """
 
+ALERT_OUTBOX_DELIVERY_SQL = """
+WITH tries AS (
+  SELECT anomaly_id, COUNT(DISTINCT attempt_id) AS n_attempts, MAX(attempted_at) AS last_attempt_at FROM alert_deliveries GROUP BY anomaly_id)
+SELECT a.anomaly_id, a."timestamp" AS "timestamp", u.email AS recipient,
+       ROW_NUMBER() OVER (PARTITION BY lower(u.email) ORDER BY a."timestamp", a.anomaly_id) AS queue_no,
+       a.patient_id, COALESCE(t.n_attempts, 0) AS n_attempts, t.last_attempt_at
+FROM anomaly_logs a JOIN patients p ON p.id = a.patient_id JOIN users u ON u.id = p.user_id LEFT JOIN tries t ON t.anomaly_id = a.anomaly_id
+WHERE u.email IS NOT NULL AND a.anomaly_id NOT IN (SELECT anomaly_id FROM alert_deliveries WHERE outcome = 'SENT' AND anomaly_id IS NOT NULL)
+"""
+
 _TS = "strftime(\"timestamp\", '%Y-%m-%d %H:%M:%S.%f')"
 
 INTEGRITY_AUDIT_SQL = f"""
@@ -137,7 +153,7 @@ v AS (
   UNION ALL SELECT 'caretakers', 'unique_user_id', CAST(id AS VARCHAR) FROM caretakers WHERE user_id IN (SELECT user_id FROM caretakers WHERE user_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)
   UNION ALL SELECT 'patients', 'unique_token', CAST(id AS VARCHAR) FROM patients WHERE telemetry_token IN (SELECT telemetry_token FROM patients GROUP BY 1 HAVING COUNT(*) > 1)
   UNION ALL SELECT 'daily_averages', 'unique_patient_date', daily_report_id FROM daily_averages WHERE (patient_id, report_date) IN (SELECT (patient_id, report_date) FROM daily_averages GROUP BY 1 HAVING COUNT(*) > 1)
-  UNION ALL SELECT 'users', 'check_role', CAST(id AS VARCHAR) FROM users WHERE role IS NULL OR role NOT IN ('caretaker', 'patient')
+  UNION ALL SELECT 'users', 'check_role', CAST(id AS VARCHAR) FROM users WHERE role NOT IN ('caretaker', 'patient')
   UNION ALL SELECT 'window_reports', 'check_status', ref FROM wr WHERE status IS NOT NULL AND status NOT IN ('CALIBRATING', 'MONITORING')
   UNION ALL SELECT 'window_reports', 'check_health', ref FROM wr WHERE gait_health IS NOT NULL AND gait_health NOT IN ('NORMAL', 'ANOMALY_DETECTED')
   UNION ALL SELECT 'patients', 'fk_user', CAST(id AS VARCHAR) FROM patients WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM users)

@@ -161,6 +161,16 @@ API_REQUESTS = T.StructType(
     ]
 )
 
+ALERT_DELIVERIES = T.StructType(
+    [
+        T.StructField("attempt_id", T.StringType()),
+        T.StructField("anomaly_id", T.StringType()),
+        T.StructField("attempted_at", T.TimestampType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "telemetry_records": TELEMETRY_RECORDS,
     "device_messages": DEVICE_MESSAGES,
@@ -175,6 +185,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "yearly_averages": YEARLY_AVERAGES,
     "cohort_benchmark_data": COHORT_BENCHMARK_DATA,
     "api_requests": API_REQUESTS,
+    "alert_deliveries": ALERT_DELIVERIES,
 }
 
 
