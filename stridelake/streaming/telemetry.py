@@ -35,17 +35,22 @@ def record_stream_from_kafka(spark: SparkSession, servers: str, topic: str) -> D
 
 
 def stream_events(records: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Session-numbered messages and completed windows from a record stream.
+    """Session-numbered messages and completed windows from a stream of broker records."""
+    return message_events(parse_records(records.withWatermark("timestamp", delay)))
+
+
+def message_events(parsed: DataFrame) -> DataFrame:
+    """Session-numbered messages and completed windows from parsed records with a watermark.
 
     Event time is tracked on every record (rejected ones included), so a heartbeat record
     moves the watermark like any other. Repeated (partition, offset) records are dropped
-    within the watermark; `delay` bounds how late a record may arrive and still be placed in
-    timestamp order. Messages within `delay` of the newest record stay buffered in state
+    within the watermark, whose delay bounds how late a record may arrive and still be placed
+    in timestamp order. Messages within that delay of the newest record stay buffered in state
     until event time moves past them.
     """
-    ship_package(records.sparkSession)
+    ship_package(parsed.sparkSession)
     msgs = (
-        parse_records(records.withWatermark("timestamp", delay))
+        parsed
         # One predicate that reads the event-time column: the optimizer keeps it above the
         # watermark, so rejected records still advance event time.
         .filter(F.when(F.col("timestamp").isNotNull(), F.col("reject_reason").isNull()))
@@ -71,6 +76,24 @@ def stream_windows(events: DataFrame) -> DataFrame:
     )
 
 
+class state_partitions:
+    """Start streams with as many state partitions as the cluster's default parallelism.
+
+    A stateful stream fixes its partition count in its checkpoint on first start; the
+    session's shuffle setting is restored afterwards.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.before = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def __enter__(self):
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.spark.sparkContext.defaultParallelism))
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.before)
+
+
 def run_to_table(df: DataFrame, path: str, checkpoint: str) -> None:
     """Run a streaming DataFrame over everything available, appending to a parquet folder."""
     q = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
