@@ -31,8 +31,8 @@ def link_buckets(
     those that are really linked. A bucket's order of leaders is drawn from the nodes' hashes, the
     same in all buckets, so that buckets sharing members mostly propose the same pairs. If `compare`
     is given, it settles all buckets that two turns leave unfinished, large ones with stragglers that
-    few leaders meet: it takes their members (bucket, node) and returns links that connect all that
-    is connected in each bucket.
+    few leaders meet: it takes their members (bucket, node, component) and returns links that, with those
+    of the components, connect all that is connected in each bucket.
     """
     members, labels, links, leaders = members.select("bucket", "node"), None, None, 0
     while True:
@@ -61,7 +61,7 @@ def link_buckets(
         if active.isEmpty():
             break
         if compare is not None and leaders > FIRST_LEADERS:
-            return connected_components(links.unionByName(stage(compare(active.select("bucket", "node")))))
+            return connected_components(links.unionByName(stage(compare(active.select("bucket", "node", "component")))))
         lead = active.where("leads").select("bucket", F.col("node").alias("leader"), F.col("component").alias("its"))
         pairs = (
             active.join(lead, "bucket")

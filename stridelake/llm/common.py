@@ -46,7 +46,11 @@ def likely_in(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
 
     The keys become a bitmap of fixed size, which is broadcast, so wide rows that have no part in a
     join can be dropped before they are shuffled. A fuller bitmap lets more of the others through.
+    More keys than it can tell apart are joined instead.
     """
+    keys = stage(keys.select(column).distinct())
+    if keys.count() > _BITS // 8:
+        return df.join(keys, column, "left_semi")
     place = F.pmod(F.xxhash64(column), F.lit(_BITS))
     piece, bit = F.floor(place / _PIECE), place % _PIECE
     pieces = keys.select(place.alias("_place")).groupBy(F.floor(F.col("_place") / _PIECE).alias("_piece")).agg(

@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.buckets import link_buckets
@@ -31,8 +31,9 @@ COORDINATES = BANDS * BAND_ROWS
 #: A pair at the threshold agrees on 60 of 80 coordinates, give or take 3.9; four deviations are allowed.
 AGREEING = 44
 _ROWS_AT_ONCE = 1 << 14
-#: Texts of a large bucket that are compared in one piece with those of another, and shingles at a time.
+#: Texts of a large bucket that one task compares with as many others, their shingles, and shingles at a time.
 PIECE = 512
+PIECE_SHINGLES = 1 << 19
 _COLUMNS = 4096
 
 
@@ -88,29 +89,40 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _set_links(group: pa.Table, percent: int) -> pa.Table:
-    """Compare all full sets of a piece of a bucket, or of two, and return a forest of the links."""
+    """Compare the full sets of the rows marked `outside` with all others of a piece: a forest of the links."""
     ids, sets = group.column("node").to_numpy(), group.column("shingles").combine_chunks()
+    outside = group.column("outside").to_numpy(zero_copy_only=False)
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    codes, at = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-    rows, shared = np.repeat(np.arange(len(ids)), sizes), np.bincount(at, minlength=len(codes)) > 1
-    column = np.where(shared, np.cumsum(shared) - 1, -1)[at]  # what only one text has is in no intersection
-    order = np.argsort(column, kind="stable")
-    rows, column = rows[order], column[order]
-    common = np.zeros((len(ids), len(ids)), np.float32)
+    codes, rows = sets.flatten().to_numpy(), np.repeat(np.arange(len(ids)), sizes)
+    # Only what is on both sides can be in an intersection.
+    order = np.argsort(codes, kind="stable")
+    codes, rows = codes[order], rows[order]
+    starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+    runs = np.diff(np.append(starts, len(codes)))
+    asked = np.add.reduceat(outside[rows].astype(np.int64), starts)
+    shared = (asked > 0) & (asked < runs)
+    column = np.repeat(np.where(shared, np.cumsum(shared) - 1, -1), runs)
+    rows, column = rows[column >= 0], column[column >= 0]
+    place = np.where(outside, np.cumsum(outside), np.cumsum(~outside)) - 1
+    common = np.zeros((int(outside.sum()), int((~outside).sum())), np.float32)
     for start in range(0, int(shared.sum()), _COLUMNS):
         a, b = np.searchsorted(column, [start, start + _COLUMNS])
-        holds = np.zeros((len(ids), _COLUMNS), np.float32)
-        holds[rows[a:b], column[a:b] - start] = 1
-        common += holds @ holds.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
-    forest = np.arange(len(ids))
-    while True:
-        lower = np.minimum(forest, np.where(linked, forest, len(ids)).min(axis=1))
-        if (lower == forest).all():
+        left, right = np.zeros((common.shape[0], _COLUMNS), np.float32), np.zeros((common.shape[1], _COLUMNS), np.float32)
+        for side, holds in ((outside, left), (~outside, right)):
+            of = side[rows[a:b]]
+            holds[place[rows[a:b][of]], column[a:b][of] - start] = 1
+        common += left @ right.T
+    linked = 100 * common >= percent * (sizes[outside][:, None] + sizes[~outside] - common)
+    low, high = ids[outside], ids[~outside]
+    nearest, tree = linked.argmax(axis=1), np.arange(len(high))
+    while linked.any():  # the least place that each text of the other side is connected with
+        met = np.where(linked, tree, len(high)).min(axis=1)
+        lower = np.minimum(tree, np.where(linked, met[:, None], len(high)).min(axis=0))
+        if (lower == tree).all():
             break
-        forest = lower
-    moved = forest != np.arange(len(ids))
-    return pa.table({"a": ids[forest[moved]], "b": ids[moved]})
+        tree = lower
+    some, moved = linked.any(axis=1), tree != np.arange(len(high))
+    return pa.table({"a": np.append(low[some], high[moved]), "b": np.append(high[nearest[some]], high[tree[moved]])})
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -151,15 +163,30 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
         )
 
     def compare(members: DataFrame) -> DataFrame:
-        parts = stage(members.groupBy("bucket").agg(F.ceil(F.count("*") / PIECE).cast("int").alias("parts")))
-        own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-        placed = members.join(parts, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        placed = placed.select("bucket", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        asked = members.select(F.col("node").alias("doc_id"))
+        # The largest component of a bucket needs no comparison within itself, only with all outside of it.
+        sized = members.join(signs.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+        largest = sized.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+        largest = largest.groupBy("bucket").agg(F.max(F.struct("size", "component"))["component"].alias("largest"))
+        marked = stage(sized.join(largest, "bucket").select("bucket", "node", "n_shingles", (F.col("component") != F.col("largest")).alias("outside")))
+
+        def pieces(of: Column, name: str) -> Column:
+            texts, shingles = F.count_if(of), F.sum(F.when(of, F.col("n_shingles")).otherwise(0))
+            return F.greatest(F.ceil(texts / PIECE), F.ceil(shingles / PIECE_SHINGLES), F.lit(1)).cast("int").alias(name)
+
+        parts = stage(marked.groupBy("bucket").agg(pieces(F.col("outside"), "rows"), pieces(F.lit(True), "columns")))
+        placed = marked.join(parts, "bucket")
+
+        def side(of: DataFrame, own: str, other: str, outside: bool) -> DataFrame:
+            part = F.pmod(F.xxhash64("node"), F.col(own)).cast("int").alias(own)
+            every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+            return of.select("bucket", "node", part, every).select("bucket", "node", "rows", "columns", F.lit(outside).alias("outside"))
+
+        both = side(placed.where("outside"), "rows", "columns", True).unionByName(side(placed, "columns", "rows", False))
+        asked = marked.select(F.col("node").alias("doc_id"))
         sets = stage(map_batches(likely_in(docs, asked, "doc_id"), _shingle_sets, "doc_id long, shingles array<long>"))
         # Without the explicit keys Spark would reuse the partitioning by bucket and compare a whole bucket in one task.
-        pieces = placed.join(sets.toDF("node", "shingles"), "node").repartition("bucket", "low", "high")
-        return pieces.groupBy("bucket", "low", "high").applyInArrow(lambda group: _set_links(group, percent), "a long, b long")
+        grouped = both.join(sets.toDF("node", "shingles"), "node").repartition("bucket", "rows", "columns")
+        return grouped.groupBy("bucket", "rows", "columns").applyInArrow(lambda group: _set_links(group, percent), "a long, b long")
 
     members = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"))
     linked = link_buckets(members, confirm, compare).withColumnRenamed("node", "doc_id")

@@ -5,13 +5,17 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import sentencepiece
 
 import corpus_pipeline
 from stridelake.llm.components import connected_components
 from stridelake.llm.exact_dedup import exact_duplicates
 from stridelake.llm.line_dedup import near_duplicate_lines
-from stridelake.llm.minhash_dedup import near_duplicates
+from stridelake.llm.jobs import default_model_file
+from stridelake.llm.minhash_dedup import _set_links, near_duplicates
+from stridelake.llm.piece_codec import PieceTable
 from stridelake.llm.vector_dedup import linked_vectors
 
 
@@ -156,3 +160,29 @@ def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)] + [(3, 3), (None, 4), (60, 59)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 100 for i in range(100, 141)} | {i: 7 for i in range(7, 61)}
+
+
+def test_a_few_texts_outside_a_large_group_are_compared_with_all_of_it():
+    """Sets made up for the test: 0 to 9 in a chain of small steps, 20 close to 9 only, 30 close to none."""
+    chain = {i: set(range(i, i + 40)) for i in range(10)}
+    sets = chain | {20: set(range(14, 54)), 30: set(range(500, 540)), 31: set(range(501, 541))}
+    asked = [20, 30, 31]
+    rows = [(n, True, sorted(sets[n])) for n in asked] + [(n, False, sorted(s)) for n, s in sets.items()]
+    group = pa.table({"node": [r[0] for r in rows], "outside": [r[1] for r in rows], "shingles": pa.array([r[2] for r in rows], pa.list_(pa.int64()))})
+    found = _set_links(group, 75).to_pylist()
+    links = {(a, b) for a in asked for b in sets if a != b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert links == {(20, 9), (30, 31), (31, 30)}
+    joined = smallest_reachable(sets, lambda a, b: any({a, b} == {r["a"], r["b"]} for r in found))
+    assert joined == smallest_reachable(sets, lambda a, b: (a, b) in links or (b, a) in links)
+
+
+def test_long_words_of_a_regular_pattern_are_told_apart(spark):
+    """Two different words of 2,048 letters that sum up alike under many simple fingerprints."""
+    word = "a"
+    for _ in range(11):
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    table, model = PieceTable(default_model_file()), sentencepiece.SentencePieceProcessor(model_file=default_model_file())
+    assert table.encode(pa.array([word, other])).to_pylist() == model.encode([word, other])
+    docs = spark.createDataFrame([(1, word), (2, other), (3, word)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {1: 1, 2: 2, 3: 1}
