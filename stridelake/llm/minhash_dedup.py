@@ -88,6 +88,26 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array((left == right).sum(axis=1) >= AGREEING))
 
 
+def _partners(group: pa.Table) -> pa.Table:
+    """Rows of a piece that may be linked with one of another component, by their signatures.
+
+    A pair that shares several buckets counts only in the first one that it shares.
+    """
+    outside = group.column("outside").to_numpy(zero_copy_only=False)
+    signs = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(-1, COORDINATES)
+    bands = group.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    component = group.column("component").to_numpy()
+    agreeing = np.zeros((int(outside.sum()), int((~outside).sum())), np.uint8)
+    for coordinate in range(COORDINATES):
+        agreeing += signs[outside, coordinate][:, None] == signs[~outside, coordinate]
+    likely = (agreeing >= AGREEING) & (component[outside][:, None] != component[~outside])
+    for band in range(int(np.flatnonzero(bands[0] == group.column("bucket")[0].as_py())[0])):
+        likely &= bands[outside, band][:, None] != bands[~outside, band]
+    involved = np.zeros(len(outside), bool)
+    involved[outside], involved[~outside] = likely.any(axis=1), likely.any(axis=0)
+    return group.select(["bucket", "node", "rows", "columns", "outside"]).filter(pa.array(involved))
+
+
 def _set_links(group: pa.Table, percent: int) -> pa.Table:
     """Compare the full sets of the rows marked `outside` with all others of a piece: a forest of the links."""
     ids, sets = group.column("node").to_numpy(), group.column("shingles").combine_chunks()
@@ -167,7 +187,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
         sized = members.join(signs.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
         largest = sized.groupBy("bucket", "component").agg(F.count("*").alias("size"))
         largest = largest.groupBy("bucket").agg(F.max(F.struct("size", "component"))["component"].alias("largest"))
-        marked = stage(sized.join(largest, "bucket").select("bucket", "node", "n_shingles", (F.col("component") != F.col("largest")).alias("outside")))
+        marked = stage(sized.join(largest, "bucket").select("bucket", "node", "component", "n_shingles", (F.col("component") != F.col("largest")).alias("outside")))
 
         def pieces(of: Column, name: str) -> Column:
             texts, shingles = F.count_if(of), F.sum(F.when(of, F.col("n_shingles")).otherwise(0))
@@ -179,13 +199,17 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
         def side(of: DataFrame, own: str, other: str, outside: bool) -> DataFrame:
             part = F.pmod(F.xxhash64("node"), F.col(own)).cast("int").alias(own)
             every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
-            return of.select("bucket", "node", part, every).select("bucket", "node", "rows", "columns", F.lit(outside).alias("outside"))
+            return of.select("bucket", "node", "component", part, every).withColumn("outside", F.lit(outside))
 
         both = side(placed.where("outside"), "rows", "columns", True).unionByName(side(placed, "columns", "rows", False))
-        asked = marked.select(F.col("node").alias("doc_id"))
-        sets = stage(map_batches(likely_in(docs, asked, "doc_id"), _shingle_sets, "doc_id long, shingles array<long>"))
+        # Signatures first: they are short, and few texts of a bucket have a likely partner outside their component.
         # Without the explicit keys Spark would reuse the partitioning by bucket and compare a whole bucket in one task.
-        grouped = both.join(sets.toDF("node", "shingles"), "node").repartition("bucket", "rows", "columns")
+        signed = both.join(classes.select(F.col("doc_id").alias("node"), "signature", "bands"), "node").repartition("bucket", "rows", "columns")
+        piece = "bucket long, node long, rows int, columns int, outside boolean"
+        partners = stage(signed.groupBy("bucket", "rows", "columns").applyInArrow(_partners, piece))
+        asked = partners.select(F.col("node").alias("doc_id"))
+        sets = stage(map_batches(likely_in(docs, asked, "doc_id"), _shingle_sets, "doc_id long, shingles array<long>"))
+        grouped = partners.join(sets.toDF("node", "shingles"), "node").repartition("bucket", "rows", "columns")
         return grouped.groupBy("bucket", "rows", "columns").applyInArrow(lambda group: _set_links(group, percent), "a long, b long")
 
     members = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"))
