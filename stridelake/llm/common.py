@@ -32,9 +32,14 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
-    """`mapInArrow` with this package made importable on the executors."""
+    """`mapInArrow` with this package made importable on the executors, and memory given back after each task."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
 
 
 #: Bits of the membership bitmap, 16 MB at most, in pieces as long as Spark's bitmap functions build them.
@@ -51,14 +56,32 @@ def likely_in(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     keys = stage(keys.select(column).distinct())
     if keys.count() > _BITS // 8:
         return df.join(keys, column, "left_semi")
+    return _marked(df, keys, column).where("_maybe").select(df.columns)
+
+
+def without(df: DataFrame, dropped: DataFrame, column: str) -> DataFrame:
+    """Rows of `df` whose `column`, never null, is not among the same column of `dropped`.
+
+    Only rows that the bitmap of `likely_in` cannot clear are joined; the others stay where they are.
+    """
+    dropped = stage(dropped.select(column).distinct())
+    if dropped.count() > _BITS // 8:
+        return df.join(dropped, column, "left_anti")
+    marked = _marked(df, dropped, column)
+    rest = marked.where("_maybe").select(df.columns).join(dropped, column, "left_anti")
+    return marked.where("NOT _maybe").select(df.columns).unionByName(rest.select(df.columns))
+
+
+def _marked(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """`df` with `_maybe`: false where `column` is surely not among the keys."""
     place = F.pmod(F.xxhash64(column), F.lit(_BITS))
     piece, bit = F.floor(place / _PIECE), place % _PIECE
     pieces = keys.select(place.alias("_place")).groupBy(F.floor(F.col("_place") / _PIECE).alias("_piece")).agg(
         F.bitmap_construct_agg(F.col("_place") % _PIECE).alias("_bits")
     )
     byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = (F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2) == 1
-    return df.withColumn("_piece", piece).join(F.broadcast(stage(pieces)), "_piece").where(is_set).select(df.columns)
+    is_set = F.coalesce((F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2) == 1, F.lit(False))
+    return df.withColumn("_piece", piece).join(F.broadcast(stage(pieces)), "_piece", "left").withColumn("_maybe", is_set)
 
 
 def id_fold(column: str, folds: int):
