@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.llm import exact_dedup, language, minhash_dedup, mixing, piece_codec
-from stridelake.llm.common import stage
+from stridelake.llm.common import stage, without
 from stridelake.llm.jobs import default_model_file
 
 #: Predictions below this probability count as no language.
@@ -28,7 +28,8 @@ def _by_row(rows: DataFrame) -> DataFrame:
 
 
 def _keep(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    """The rows whose keys are in `kept`; most stages keep nearly all, so the few others are taken out."""
+    return without(rows, rows.select("_row").join(kept, "_row", "left_anti"), "_row").drop("_row")
 
 
 def _one_of_each(rows: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
