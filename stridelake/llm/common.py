@@ -6,6 +6,7 @@ megabytes, so the memory of a task does not depend on how long the documents are
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Iterator
 
@@ -31,13 +32,21 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def give_back_memory() -> None:
+    """Return freed memory of this Python worker to the machine: workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim is not None:
+        trim(0)
+
+
 def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
     """`mapInArrow` with this package made importable on the executors, and memory given back after each task."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
     return df.mapInArrow(run, schema)
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.buckets import link_buckets
-from stridelake.llm.common import likely_in, map_batches, stage, text_blocks
+from stridelake.llm.common import give_back_memory, likely_in, map_batches, stage, text_blocks
 from stridelake.llm.words import mix, shingles_of, words_of
 
 SIMILAR_PERCENT = 75
@@ -105,6 +105,7 @@ def _partners(group: pa.Table) -> pa.Table:
         likely &= bands[outside, band][:, None] != bands[~outside, band]
     involved = np.zeros(len(outside), bool)
     involved[outside], involved[~outside] = likely.any(axis=1), likely.any(axis=0)
+    give_back_memory()
     return group.select(["bucket", "node", "rows", "columns", "outside"]).filter(pa.array(involved))
 
 
