@@ -68,7 +68,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     pieces = piece_codec.load_pieces(spark, default_model_file())
-    return piece_codec.decode_ids(piece_codec.encode_texts(docs, pieces), pieces)
+    encoded = stage(piece_codec.encode_texts(docs, pieces))  # so that a task needs one Python worker at a time
+    return piece_codec.decode_ids(encoded, pieces)
 
 
 STAGES = [
