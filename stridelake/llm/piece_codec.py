@@ -26,6 +26,9 @@ _NONE = np.iinfo(np.int32).max
 #: Encoded words that a worker keeps for the next blocks before it starts afresh.
 REMEMBERED_WORDS = 400_000
 
+#: Text encoded at a time; merging takes many times as much memory.
+ENCODED_BYTES = 1 << 19
+
 
 def take_ragged(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values of the given rows one after another, and the rows' new offsets."""
@@ -210,7 +213,7 @@ def encode_texts(docs: DataFrame, pieces) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=ENCODED_BYTES):
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pieces.value.encode(block.column("text"))], names=["doc_id", "ids"])
 
     return map_batches(docs.select("doc_id", "text"), encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
