@@ -34,18 +34,9 @@ LIVE_HEIGHT = 2.0
 LIVE_DISTANCE = 60
 
 
-def _steady_state(b: np.ndarray, a: np.ndarray) -> np.ndarray:
-    """Initial filter state for a unit step, so a constant input passes without transient."""
-    n = len(a)
-    companion = np.zeros((n - 1, n - 1))
-    companion[0, :] = -a[1:] / a[0]
-    companion[1:, :-1] = np.eye(n - 2)
-    lhs = np.eye(n - 1) - companion.T
-    rhs = b[1:] - a[1:] * b[0]
-    return np.linalg.solve(lhs, rhs)
-
-
-ZI = _steady_state(FILTER_B, FILTER_A)
+# Filter memory after a long run of ones. The filter leaves constants as they are, so each memory cell
+# holds what the later coefficients add for an input and an output of one.
+STEADY = np.cumsum((FILTER_B - FILTER_A)[:0:-1])[::-1]
 
 
 def _lfilter_rows(x: np.ndarray, z0: np.ndarray) -> np.ndarray:
@@ -69,9 +60,9 @@ def filtfilt_rows(x: np.ndarray) -> np.ndarray:
     left = 2.0 * x[:, :1] - x[:, PAD:0:-1]
     right = 2.0 * x[:, -1:] - x[:, -2 : -PAD - 2 : -1]
     ext = np.concatenate([left, x, right], axis=1)
-    fwd = _lfilter_rows(ext, ZI[None, :] * ext[:, :1])
+    fwd = _lfilter_rows(ext, STEADY * ext[:, :1])
     rev = fwd[:, ::-1]
-    back = _lfilter_rows(rev, ZI[None, :] * rev[:, :1])
+    back = _lfilter_rows(rev, STEADY * rev[:, :1])
     return back[:, ::-1][:, PAD:-PAD]
 
 
@@ -93,28 +84,18 @@ def local_maxima(x: np.ndarray) -> np.ndarray:
 def find_peaks(x: np.ndarray, height: float | None, distance: int) -> np.ndarray:
     """Peaks at or above `height`, thinned so no two kept peaks are closer than `distance`.
 
-    Survivors are chosen from the highest down (equal heights: the later index first); a kept
-    peak removes every peak strictly closer than `distance`, and removed peaks remove nothing.
+    The highest peak is taken first (equal heights: the later one) and closes the samples around it
+    to all lower peaks; a peak that falls on a closed sample closes nothing itself.
     """
     peaks = local_maxima(x)
-    if height is not None and peaks.size:
+    if height is not None:
         peaks = peaks[x[peaks] >= height]
-    if peaks.size < 2 or distance <= 1:
-        return peaks
-    order = np.lexsort((peaks, x[peaks]))
-    keep = np.ones(peaks.size, dtype=bool)
-    for j in order[::-1]:
-        if not keep[j]:
-            continue
-        k = j - 1
-        while k >= 0 and peaks[j] - peaks[k] < distance:
-            keep[k] = False
-            k -= 1
-        k = j + 1
-        while k < peaks.size and peaks[k] - peaks[j] < distance:
-            keep[k] = False
-            k += 1
-    return peaks[keep]
+    taken, closed = [], np.zeros(x.size, dtype=bool)
+    for at in sorted(peaks.tolist(), key=lambda i: (x[i], i), reverse=True):
+        if not closed[at]:
+            taken.append(at)
+            closed[max(0, at - distance + 1) : at + distance] = True
+    return np.array(sorted(taken), dtype=np.int64)
 
 
 def gait_events(filtered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
