@@ -2,11 +2,14 @@
 
 Equal lines collapse first. Each distinct line is cut into all its five-character shingles, and the
 least shingle hashes under several keys are its signature. Bands of the signature form buckets,
-`link_buckets` proposes pairs, and the exact Jaccard similarity of their shingle sets decides.
+`link_buckets` proposes pairs, and the exact Jaccard similarity of their shingle sets decides. Nine
+in ten band members are alone in their bucket; they are dropped before members are joined.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +20,8 @@ SIMILAR_PERCENT = 75
 SHINGLE = 5
 BANDS = 20
 BAND_ROWS = 4
-#: Lines at the threshold agree on 60 of 80 least hashes, give or take 3.9; four deviations are allowed.
-AGREEING = 44
+#: Lines at the threshold agree on the last four bits of 61 of 80 least hashes, give or take 3.8; four deviations are allowed.
+AGREEING = 46
 
 
 def _shingles(line: Column) -> Column:
@@ -27,6 +30,30 @@ def _shingles(line: Column) -> Column:
     return F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(found)
 
 
+def _similar(left: Column, right: Column, percent: int) -> Column:
+    """Whether two lines share `percent` of their shingles. The lambda has each set computed once."""
+
+    def compare(sets: Column) -> Column:
+        common = F.size(F.array_intersect(sets["s"], sets["t"]))
+        return 100 * common >= percent * (F.size(sets["s"]) + F.size(sets["t"]) - common)
+
+    return F.transform(F.array(F.struct(_shingles(left).alias("s"), _shingles(right).alias("t"))), compare)[0]
+
+
+def _sketch(signature: Column) -> list[Column]:
+    """The last four bits of every least hash, sixteen to a number."""
+    parts = [F.shiftleft(signature[k].bitwiseAND(15).cast("long"), 4 * (k % 16)) for k in range(BANDS * BAND_ROWS)]
+    return [reduce(Column.bitwiseOR, parts[start : start + 16]) for start in range(0, len(parts), 16)]
+
+
+def _differing(left: Column, right: Column) -> Column:
+    """In how many groups of four bits two numbers differ."""
+    bits = left.bitwiseXOR(right)
+    bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+    bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+    return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+
 def near_duplicate_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Group the distinct lines of `docs(doc_id, text)` whose shingle sets are `percent` alike or more.
 
@@ -42,27 +69,34 @@ def near_duplicate_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Dat
 
     # Two bytes a character, so a shingle is found without counting characters from the start. The places
     # are computed from the code itself: Spark then encodes a line once and not again for every shingle.
-    coded = distinct.select("node", F.encode("text", "UTF-16BE").alias("code"))
+    # Spread by line first: texts take less room than unfinished signatures, which then need no shuffle.
+    coded = distinct.select("node", "text").repartition("node").select("node", F.encode("text", "UTF-16BE").alias("code"))
     last = F.greatest(F.length("code") / 2 - SHINGLE, F.lit(0)).cast("int")
     places = coded.select("node", "code", F.explode(F.sequence(F.lit(0), last)).alias("at"))
     hashed = places.select("node", F.hash(F.expr(f"substring(code, 2 * at + 1, {2 * SHINGLE})")).alias("code"))
     # Hashed again under every key: an exclusive or with the key alone would keep most of the order of the codes.
-    least = [F.min(F.hash("code", F.lit(k))).alias(f"m{k}") for k in range(BANDS * BAND_ROWS)]
-    signatures = stage(hashed.groupBy("node").agg(*least).select("node", F.array(*(f"m{k}" for k in range(len(least)))).alias("signature")))
+    # Two bytes of each least hash are kept; a band still has eight.
+    least = [(F.min(F.hash("code", F.lit(k))).bitwiseAND(0xFFFF) - 0x8000).cast("smallint") for k in range(BANDS * BAND_ROWS)]
+    signatures = stage(hashed.groupBy("node").agg(F.array(*least).alias("signature")))
     bands = F.array(*(F.xxhash64(F.lit(b), *(F.col("signature")[b * BAND_ROWS + r] for r in range(BAND_ROWS))) for b in range(BANDS)))
+    members = signatures.select(F.explode(bands).alias("bucket"), "node")
+    shared = members.groupBy("bucket").count().where("count > 1")
+    members = stage(likely_in(members, shared, "bucket"))
+
+    numbers = _sketch(F.col("signature"))
+    sketches = signatures.select("node", *(x.alias(f"w{i}") for i, x in enumerate(numbers)))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        agreeing = F.size(F.filter(F.arrays_zip("left", "right"), lambda x: x["left"] == x["right"]))
-        likely = stage(
-            pairs.join(signatures.toDF("a", "left"), "a").join(signatures.toDF("b", "right"), "b").where(agreeing >= AGREEING).select("a", "b")
-        )
+        left, right = (sketches.toDF(node, *(f"{node}{i}" for i in range(len(numbers)))) for node in ("a", "b"))
+        differing = sum((_differing(F.col(f"a{i}"), F.col(f"b{i}")) for i in range(len(numbers))), F.lit(0))
+        agreeing = differing <= BANDS * BAND_ROWS - AGREEING
+        likely = stage(pairs.join(left, "a").join(right, "b").where(agreeing).select("a", "b"))
         asked = likely.select(F.explode(F.array("a", "b")).alias("node"))
-        sets = stage(likely_in(distinct.select("node", "text"), asked, "node").select("node", _shingles(F.col("text")).alias("shingles")))
-        common = F.size(F.array_intersect("s", "t"))
-        similar = 100 * common >= percent * (F.size("s") + F.size("t") - common)
-        return likely.join(sets.toDF("a", "s"), "a").join(sets.toDF("b", "t"), "b").where(similar).select("a", "b")
+        texts = stage(likely_in(distinct.select("node", "text"), asked, "node"))
+        both = likely.join(texts.toDF("a", "s"), "a").join(texts.toDF("b", "t"), "b")
+        return both.where(_similar(F.col("s"), F.col("t"), percent)).select("a", "b")
 
-    linked = link_buckets(signatures.select(F.explode(bands).alias("bucket"), "node"), confirm)
+    linked = link_buckets(members, confirm)
     grouped = distinct.select("node", "place", "copies").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = grouped.groupBy("component").agg(F.min("place").alias("first"))
     return grouped.join(first, "component").select(
