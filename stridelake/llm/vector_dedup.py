@@ -65,7 +65,9 @@ def _apart(points: np.ndarray, closest: float) -> np.ndarray:
 
 def _group_links(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links inside one list, or between two pieces of it: counts per vector and a forest."""
-    group = group.drop_duplicates("vec_id").sort_values(["piece", "vec_id"])
+    if group["vec_id"].duplicated().any():
+        group = group[~group.assign(unit=group["unit"].map(np.ndarray.tobytes)).duplicated(["vec_id", "unit"])]
+    group = group.sort_values(["piece", "vec_id"])
     vectors, near = np.stack(group["unit"].to_numpy()), np.stack(group["near"].to_numpy())
     ids, pieces, pivot = group["vec_id"].to_numpy(), group["piece"].to_numpy(), group["pivot"].iloc[0]
     points, columns = np.unique(near, return_inverse=True)
@@ -73,7 +75,7 @@ def _group_links(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     names[np.arange(len(group))[:, None], columns.reshape(near.shape)] = 1
     below = names[:, points < pivot]
     linked = vectors @ vectors.T >= threshold
-    np.fill_diagonal(linked, False)
+    linked &= ids[:, None] != ids
     if group["low"].iloc[0] != group["high"].iloc[0]:
         linked &= pieces[:, None] != pieces
     linked &= names @ names.T >= min(SHARED, names[0].sum())  # a vector length may have a single point
@@ -95,7 +97,8 @@ def linked_vectors(vectors: DataFrame, threshold: float = SIMILAR, pivots: int |
     row: vec_id, n_links (other vectors linked directly), component_id (the smallest vec_id
     reachable over links, itself included) and kept (vec_id = component_id). Vectors that are null,
     empty, zero or hold null or non-finite components link with nothing, nor do those without
-    label or id. Rows that repeat a vec_id are one vector. `pivots` is the size of the sample that
+    label or id. Repeated rows are one vector. Where rows with one vec_id differ, each links on its own,
+    and all of them get the sum of their links and one component. `pivots` is the size of the sample that
     reference points are taken from, by default eight times the square root of the number of vectors
     and at most 65,536; the points are sent to all executors.
     """
@@ -131,14 +134,15 @@ def linked_vectors(vectors: DataFrame, threshold: float = SIMILAR, pivots: int |
                 )
 
     label = vectors.schema["label"].dataType.simpleString()
-    described = stage(map_batches(usable, describe, f"vec_id long, label {label}, unit array<double>, near array<int>"))
-    lists = described.select("vec_id", "label", F.size("unit").alias("width"), F.explode(F.array_distinct("near")).alias("pivot"))
+    described = map_batches(usable, describe, f"vec_id long, label {label}, unit array<double>, near array<int>")
+    described = stage(described.withColumn("row", F.monotonically_increasing_id()))
+    lists = described.select("row", "vec_id", "label", F.size("unit").alias("width"), F.explode(F.array_distinct("near")).alias("pivot"))
     keys = ["label", "width", "pivot"]
     sizes = lists.groupBy(keys).count().where("count > 1").withColumn("parts", F.ceil(F.col("count") / PIECE).cast("int")).drop("count")
     piece = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
     placed = lists.join(sizes, keys).withColumn("piece", piece).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    placed = placed.select(*keys, "vec_id", "piece", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"))
-    groups = placed.join(described.select("vec_id", "unit", "near"), "vec_id").groupBy(*keys, "low", "high")
+    placed = placed.select(*keys, "row", "piece", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"))
+    groups = placed.join(described.select("row", "vec_id", "unit", "near"), "row").groupBy(*keys, "low", "high")
     found = stage(groups.applyInPandas(lambda group: _group_links(group, threshold), "vec_id long, n_links long, near_id long"))
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     joined = connected_components(found.select(F.col("vec_id").alias("a"), F.col("near_id").alias("b")))

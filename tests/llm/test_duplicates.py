@@ -156,6 +156,13 @@ def test_equal_vectors_of_a_rare_length_are_linked(spark):
     assert [(r.n_links, r.component_id) for r in found.collect()] == [(2, 1000)] * 3
 
 
+def test_vectors_that_share_an_id(spark):
+    near, far = [1.0, 2.0, 3.0], [3.0, -1.0, 0.5]
+    rows = [(1, 0, near), (1, 0, near), (1, 1, far), (1, 0, [1.0, 1.0]), (2, 0, near), (3, 1, far), (4, 0, [2.0, 2.0]), (5, 1, near)]
+    found = linked_vectors(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 3, 1)] * 4 + [(2, 1, 1), (3, 1, 1), (4, 1, 1), (5, 0, 5)]
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)] + [(3, 3), (None, 4), (60, 59)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
