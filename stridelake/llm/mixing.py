@@ -2,7 +2,8 @@
 
 Each source has a target number of words. Its repetition rate is the target over its size, and
 every document appears floor(rate) times, plus once more with a probability equal to the
-fraction; the draw is a hash of the document's id, so reruns agree. Only sums per source are
+fraction; the draw is a hash of the document's id, so reruns agree. Documents without id draw by
+their text and their place in the table. Only sums per source are
 shuffled; the documents stay where they are.
 """
 
@@ -60,21 +61,27 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     """How often each document appears in the mix: all columns of `docs` plus the columns below.
 
     _size (words in the text, null: 0), _source_size, _target (of its source) and _copies.
-    A null source is a source of its own. Repeated rows count each time. Sources without words
+    Columns of `docs` with these names are replaced. A null source is a source of its own. Repeated rows count each time. Sources without words
     have no copies to give: their documents get one copy, which adds no words.
     """
-    sized = docs.withColumn("_size", F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long"))
+    size = F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
+    nameless = F.xxhash64("text", F.monotonically_increasing_id(), F.lit(seed))
+    draw = F.when(F.col("doc_id").isNull(), nameless).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+    docs = docs.drop("_size", "_source_size", "_target", "_copies", "_of", "_draw")
+    sized = docs.withColumns({"_size": size, "_draw": F.pmod(draw, F.lit(1 << 52)) / float(1 << 52)})
     targets = source_targets(stage(sized.select("source", F.col("_size").alias("size"))), weights, max_repeats)
     targets = targets.select(F.col("source").alias("_of"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"))
     rate = F.col("_target") / F.col("_source_size")
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    copies = F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)
+    copies = F.floor(rate) + F.when(F.col("_draw") < rate - F.floor(rate), 1).otherwise(0)
     return (
         sized.join(targets, F.col("source").eqNullSafe(F.col("_of")), "left").drop("_of")
         .withColumn("_copies", F.when(F.col("_source_size") > 0, copies).otherwise(1).cast("int"))
+        .drop("_draw")
     )
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows and columns of `docs`, each row as often as the mix takes it."""
-    return mix_sources(docs, **options).select("*", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))).alias("_copy")).select(docs.columns)
+    # Packed, so that no column of `docs` clashes with those of the mix.
+    mixed = mix_sources(docs.select("doc_id", "source", "text", F.struct("*").alias("row")), **options)
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select("row.*")

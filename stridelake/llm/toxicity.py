@@ -213,6 +213,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TEXTS_PER_
     texts = likely_in(docs, chosen, "doc_id").join(chosen, "doc_id").select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
     rows = map_batches(texts, collect, "doc_id long, toxic int, words array<long>").toArrow().sort_by("doc_id")
     toxic = rows.column("toxic").to_numpy()
+    if len(np.unique(toxic)) < 2:  # labels of both classes, but not the texts
+        return ToxicityModel(totals, np.zeros(0, np.uint64), np.zeros(0), math.log(shares[1] / shares[0]))
     sets = [x.values.to_numpy().view(np.uint64) for x in rows.column("words")]
     words, at = np.unique(np.concatenate(sets), return_inverse=True)
     bad = np.bincount(at, weights=np.repeat(toxic, [len(s) for s in sets]), minlength=len(words))

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark.sql import functions as F
 
 from stridelake.llm.backoff_lm import good_turing, score_texts
 from stridelake.llm.jobs import default_model_file
@@ -60,6 +61,25 @@ def test_mix_is_repeatable_and_near_its_targets(spark):
     assert mixed_documents(docs).columns == docs.columns
 
 
+def test_documents_without_id_draw_apart(spark):
+    rows = [(None, "a b", "x", i, "own") for i in range(1000)] + [(i, "a b c d", "y", i, "own") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _size long, _copy string")
+    mixed = mixed_documents(docs)
+    found = {r.source: r for r in mixed.groupBy("source").agg(F.count("*").alias("n"), F.max("_size").alias("most"), F.min("_copy").alias("own")).collect()}
+    # Sizes are 2,000 and 4,000 words; the targets by weights 1 and 2 are the same.
+    assert mixed.columns == docs.columns and {(r.most, r.own) for r in found.values()} == {(999, "own")}
+    assert all(abs(r.n - 1000) < 100 for r in found.values())
+    halved = mix_sources(docs, weights=(1, 5)).where("source = 'x'").agg(F.sum("_copies")).first()[0]
+    assert 400 < halved < 600
+
+
+def test_toxicity_without_labelled_texts(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(7, 1), (8, 0), (9, 0), (10, 0)], "doc_id long, toxic int")
+    for table in (docs, docs.limit(0)):
+        assert [round(r.score, 6) for r in score_toxicity(docs, fit_toxicity(table, labels)).collect()] == [0.25, 0.25]
+
+
 def test_scores_equal_a_recursive_model_that_sums_to_one(spark):
     random.seed(2)
     words = "abcdefgh"
