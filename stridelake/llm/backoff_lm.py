@@ -35,6 +35,8 @@ BLOCK_TEXT = 12 << 20
 RELIABLE = 5
 TAIL_DISCOUNT = 0.5
 ADDED = 0.1
+#: Tokens whose questions one range of fingerprints answers, so that no range grows with the corpus.
+RANGE_TOKENS = 2 << 20
 END = np.uint64(0x656E64)
 _KEPT = RELIABLE + 2
 _ANSWER = "block long, range int, answer array<double>"
@@ -93,7 +95,7 @@ class Block(NamedTuple):
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows that hold a block each; its id is drawn from the ids and number of its texts."""
+    """Rows that hold a block each; its id is drawn at random."""
 
     def packed(parts: list) -> pa.RecordBatch:
         codes, sizes = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
@@ -239,7 +241,6 @@ def score_texts(docs: DataFrame) -> DataFrame:
     rows all probability lies on the unknown word.
     """
     spark = docs.sparkSession
-    ranges = max(16, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("trains", F.lit(False)).alias("trains"))
     schema = "block long, vocabulary array<long>, tokens array<int>, ends array<long>, doc_ids array<long>, trains array<boolean>"
     # Buckets by block let the answers come to the blocks, which are never shuffled themselves.
@@ -247,6 +248,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     writer = map_batches(docs, _blocks, schema).write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
     writer.option("compression", "zstd").saveAsTable(name, format="parquet", path=f"{checkpoint_dir(spark).rstrip('/')}/{name}")
     blocks = spark.table(name)
+    tokens = blocks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
+    ranges = max(16, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")), tokens // RANGE_TOKENS)
 
     def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
