@@ -1,16 +1,19 @@
 """Signal kernels for gyroscope windows: zero-phase low-pass filtering and peak finding.
 
 These are the only sequential numeric steps of the pipeline (an IIR recursion and a greedy
-peak suppression), so they run as Arrow-batched pandas UDFs: each batch of windows is
-stacked into one matrix and the filter recursion advances all windows at once, one sample
+peak suppression), so they run as Arrow UDFs: a few hundred windows at a time
+form one matrix and the filter recursion advances all of them at once, one sample
 step per NumPy operation. Everything before and after (windowing, stride matching,
 features) is plain Spark.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +35,8 @@ HS_DISTANCE = 30
 # Peak rules of the live one-second step counter.
 LIVE_HEIGHT = 2.0
 LIVE_DISTANCE = 60
+# Windows filtered at a time, whatever the size of Spark's batches: this bounds a worker's memory.
+WINDOWS_AT_ONCE = 256
 
 
 # Filter memory after a long run of ones. The filter leaves constants as they are, so each memory cell
@@ -39,31 +44,28 @@ LIVE_DISTANCE = 60
 STEADY = np.cumsum((FILTER_B - FILTER_A)[:0:-1])[::-1]
 
 
-def _lfilter_rows(x: np.ndarray, z0: np.ndarray) -> np.ndarray:
-    """Direct-form II transposed IIR filter along axis 1 for every row at once."""
+def _lfilter(x: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """Direct-form II transposed IIR filter along axis 0, for every column at once."""
     b, a = FILTER_B, FILTER_A
-    z = z0.copy()
     y = np.empty_like(x)
-    for i in range(x.shape[1]):
-        xi = x[:, i]
-        yi = b[0] * xi + z[:, 0]
-        z[:, 0] = b[1] * xi - a[1] * yi + z[:, 1]
-        z[:, 1] = b[2] * xi - a[2] * yi + z[:, 2]
-        z[:, 2] = b[3] * xi - a[3] * yi + z[:, 3]
-        z[:, 3] = b[4] * xi - a[4] * yi
-        y[:, i] = yi
+    for i, xi in enumerate(x):
+        yi = y[i] = b[0] * xi + z[0]
+        z[0] = b[1] * xi - a[1] * yi + z[1]
+        z[1] = b[2] * xi - a[2] * yi + z[2]
+        z[2] = b[3] * xi - a[3] * yi + z[3]
+        z[3] = b[4] * xi - a[4] * yi
     return y
 
 
 def filtfilt_rows(x: np.ndarray) -> np.ndarray:
     """Zero-phase forward-backward filtering of each row (rows longer than PAD samples)."""
-    left = 2.0 * x[:, :1] - x[:, PAD:0:-1]
-    right = 2.0 * x[:, -1:] - x[:, -2 : -PAD - 2 : -1]
-    ext = np.concatenate([left, x, right], axis=1)
-    fwd = _lfilter_rows(ext, STEADY * ext[:, :1])
-    rev = fwd[:, ::-1]
-    back = _lfilter_rows(rev, STEADY * rev[:, :1])
-    return back[:, ::-1][:, PAD:-PAD]
+    x = np.ascontiguousarray(x.T)  # a step reads one sample of every row: these lie together
+    left = 2.0 * x[:1] - x[PAD:0:-1]
+    right = 2.0 * x[-1:] - x[-2 : -PAD - 2 : -1]
+    ext = np.concatenate([left, x, right])
+    rev = _lfilter(ext, STEADY[:, None] * ext[0])[::-1]
+    back = _lfilter(rev, STEADY[:, None] * rev[0])
+    return np.ascontiguousarray(back[::-1][PAD:-PAD].T)
 
 
 def local_maxima(x: np.ndarray) -> np.ndarray:
@@ -105,19 +107,25 @@ def gait_events(filtered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ms, hs
 
 
-def _stack(series: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Stack equal-length arrays into a matrix; returns (matrix, mask of finite rows)."""
-    arrs = [np.asarray(v, dtype=np.float64) if v is not None else None for v in series]
-    lengths = {a.size for a in arrs if a is not None}
-    if len(lengths) != 1:
+def _filtered(samples: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the arrays that hold finite samples only, and these filtered; all arrays have one length."""
+    lengths = pc.list_value_length(samples)
+    if len(pc.unique(lengths.drop_null())) > 1:
         raise ValueError("signal batches must hold arrays of one length")
-    n = lengths.pop()
-    mat = np.full((len(arrs), n), np.nan)
-    for i, a in enumerate(arrs):
-        if a is not None:
-            mat[i] = a
-    ok = np.isfinite(mat).all(axis=1)
-    return mat, ok
+    rows = np.flatnonzero(samples.is_valid().to_numpy(zero_copy_only=False))
+    if not rows.size:
+        return rows, np.empty((0, 0))
+    values = samples.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(rows.size, -1)
+    finite = np.isfinite(values).all(axis=1)
+    return rows[finite], filtfilt_rows(values[finite])
+
+
+def _lists(n: int, rows: np.ndarray, found: list[np.ndarray], kind: pa.DataType) -> pa.Array:
+    """`n` lists: those of `found` at `rows`, null elsewhere."""
+    sizes, missing = np.zeros(n + 1, np.int32), np.ones(n, bool)
+    sizes[rows + 1], missing[rows] = [len(x) for x in found], False
+    values = pa.array(np.concatenate(found) if found else [], kind)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), values, mask=pa.array(missing))
 
 
 WINDOW_SIGNAL = T.StructType(
@@ -129,23 +137,15 @@ WINDOW_SIGNAL = T.StructType(
 )
 
 
-@F.pandas_udf(WINDOW_SIGNAL)
-def _window_signal(samples: pd.Series) -> pd.DataFrame:
-    n = len(samples)
-    filtered: list = [None] * n
-    ms_out: list = [None] * n
-    hs_out: list = [None] * n
-    if n:
-        mat, ok = _stack(samples)
-        rows = np.flatnonzero(ok)
-        if rows.size:
-            filt = filtfilt_rows(mat[rows])
-            for r, f in zip(rows, filt):
-                ms, hs = gait_events(f)
-                filtered[r] = f
-                ms_out[r] = ms.astype(np.int32)
-                hs_out[r] = hs.astype(np.int32)
-    return pd.DataFrame({"filtered": filtered, "ms_idx": ms_out, "hs_idx": hs_out})
+@F.arrow_udf(WINDOW_SIGNAL)
+def _window_signal(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for at in range(0, len(batch), WINDOWS_AT_ONCE):
+            samples = batch.slice(at, WINDOWS_AT_ONCE)
+            rows, filtered = _filtered(samples)
+            events = [gait_events(f) for f in filtered]
+            columns = [(list(filtered), pa.float64()), ([ms for ms, _ in events], pa.int32()), ([hs for _, hs in events], pa.int32())]
+            yield pa.StructArray.from_arrays([_lists(len(samples), rows, *c) for c in columns], names=WINDOW_SIGNAL.names)
 
 
 # Marked non-deterministic only so the optimizer never copies the kernel call into a pushed-down
@@ -159,17 +159,12 @@ def window_signal(samples: Column) -> Column:
     return _WINDOW_SIGNAL(samples)
 
 
-@F.pandas_udf(T.IntegerType())
-def _live_peak_count(samples: pd.Series) -> pd.Series:
+@F.arrow_udf(T.IntegerType())
+def _live_peak_count(samples: pa.Array) -> pa.Array:
     out = np.zeros(len(samples), dtype=np.int32)
-    if len(samples):
-        mat, ok = _stack(samples)
-        rows = np.flatnonzero(ok)
-        if rows.size:
-            filt = filtfilt_rows(mat[rows])
-            for r, f in zip(rows, filt):
-                out[r] = find_peaks(f, LIVE_HEIGHT, LIVE_DISTANCE).size
-    return pd.Series(out)
+    rows, filtered = _filtered(samples)
+    out[rows] = [find_peaks(f, LIVE_HEIGHT, LIVE_DISTANCE).size for f in filtered]
+    return pa.array(out)
 
 
 _LIVE_PEAK_COUNT = _live_peak_count.asNondeterministic()

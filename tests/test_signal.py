@@ -1,6 +1,7 @@
 """Closed-form checks of the filter, peak rules, strides, activity rounding and LOF."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +128,14 @@ def test_calibration_progress_counts_to_ten(spark):
     p = {r.window_no: r for r in A.calibration_progress(f).collect()}
     assert p[3].n_reliable == 2 and p[10].phase == "calibrating" and p[11].phase == "calibrating"
     assert p[11].n_reliable == 10 and p[11].progress == "10/10"
+
+
+def test_windows_are_filtered_a_bounded_number_at_a_time(monkeypatch):
+    """600 made-up windows in one batch, one of them not finite."""
+    sizes, whole = [], S.filtfilt_rows
+    monkeypatch.setattr(S, "filtfilt_rows", lambda x: sizes.append(len(x)) or whole(x))
+    signal = np.random.default_rng(5).normal(size=(600, 40))
+    signal[300, 7] = np.nan
+    found = pa.concat_arrays(S._window_signal.func(iter([pa.array(list(signal))]))).field("filtered")
+    assert max(sizes) <= S.WINDOWS_AT_ONCE and sum(sizes) == 599
+    assert not found[300].is_valid and np.array_equal(found[599].values.to_numpy(), whole(signal[599:])[0])
