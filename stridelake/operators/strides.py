@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.functions.json_text import computed_once
 from stridelake.functions.numeric import round_exact
 from stridelake.operators.signal import window_signal
 
@@ -45,15 +46,19 @@ def heel_strike_pairs(ms_idx: Column, hs_idx: Column) -> Column:
 
 def stride_candidates(pairs: Column, filtered: Column) -> Column:
     """array<struct>: consecutive pairs with hs < next_ms < next_hs, with stride time and toe-off."""
-    idx = F.when(F.size(pairs) >= 2, F.sequence(F.lit(0), F.size(pairs) - 2)).otherwise(F.array().cast("array<int>"))
-    raw = F.transform(
-        idx,
-        lambda i: F.struct(
-            F.get(pairs, i)["hs"].alias("hs"),
-            F.get(pairs, i + 1)["ms"].alias("next_ms"),
-            F.get(pairs, i + 1)["hs"].alias("next_hs"),
-        ),
-    )
+
+    def consecutive(found: Column) -> Column:
+        idx = F.when(F.size(found) >= 2, F.sequence(F.lit(0), F.size(found) - 2)).otherwise(F.array().cast("array<int>"))
+        return F.transform(
+            idx,
+            lambda i: F.struct(
+                F.get(found, i)["hs"].alias("hs"),
+                F.get(found, i + 1)["ms"].alias("next_ms"),
+                F.get(found, i + 1)["hs"].alias("next_hs"),
+            ),
+        )
+
+    raw = computed_once(pairs, consecutive)
     strides = F.filter(raw, lambda s: (s["hs"] < s["next_ms"]) & (s["next_ms"] < s["next_hs"]))
 
     def with_toe_off(s: Column) -> Column:

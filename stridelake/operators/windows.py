@@ -90,8 +90,11 @@ def sessionize(
 
 
 def sample_positions(sessions: DataFrame) -> DataFrame:
-    """Add `_start`: the session-wide position of each message's first sample (message order)."""
-    n = F.size("samples").cast("bigint")
+    """Add `_start`: the session-wide position of each message's first sample (message order).
+
+    The number of samples is `n_samples` where the sessions have it, else the size of `samples`.
+    """
+    n = (F.col("n_samples") if "n_samples" in sessions.columns else F.size("samples")).cast("bigint")
     within = Window.partitionBy("patient_id", "_b", "session_no").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     s = sessions.withColumn("_n", n).withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
     chunks = s.groupBy("patient_id", "session_no", "_b").agg(F.sum("_n").alias("_chunk_n"))
@@ -148,9 +151,18 @@ def assemble_windows(pieces: DataFrame, size: int, with_source: bool = False) ->
     )
 
 
-def count_windows(sessions: DataFrame, size: int = WINDOW_SAMPLES, with_source: bool = False) -> DataFrame:
-    """Consecutive non-overlapping `size`-sample windows of each session's concatenated samples."""
-    return assemble_windows(window_pieces(sample_positions(sessions), size), size, with_source)
+def count_windows(
+    sessions: DataFrame, size: int = WINDOW_SAMPLES, with_source: bool = False, samples: DataFrame | None = None
+) -> DataFrame:
+    """Consecutive non-overlapping `size`-sample windows of each session's concatenated samples.
+
+    With `samples(message, samples)`, the sessions hold only `message` and `n_samples`: positions are
+    found without the samples, which then move past the short rows unsorted.
+    """
+    positioned = sample_positions(sessions)
+    if samples is not None:
+        positioned = samples.join(positioned.hint("shuffle_hash"), "message")
+    return assemble_windows(window_pieces(positioned, size), size, with_source)
 
 
 def enrich_profile(sessions: DataFrame, patients: DataFrame, default_kg: float = 70.0, default_cm: float = 175.0) -> DataFrame:

@@ -15,7 +15,7 @@ from stridelake.operators import strides as S
 from stridelake.operators import windows as W
 from stridelake.operators.signal import live_peak_count
 from stridelake.plans.monitor_jobs import walking_features
-from stridelake.plans.telemetry_jobs import DEFAULT_WEIGHT_KG, LIVE_METS, accepted_messages, sessions_of
+from stridelake.plans.telemetry_jobs import DEFAULT_WEIGHT_KG, LIVE_METS, accepted_messages, sessions_of, stored_sessions
 from stridelake.session import materialize
 from stridelake.sources.tables import Tables
 
@@ -57,19 +57,19 @@ def window_continuity(spark: SparkSession, base: str) -> DataFrame:
 def monitoring_coverage(spark: SparkSession, base: str) -> DataFrame:
     """How much of each patient's walking was scored."""
     t = Tables(spark, base)
-    sessions = sessions_of(t.telemetry_records)
-    features = materialize(walking_features(S.analyse_windows(W.count_windows(sessions, with_source=True))))
+    sessions, samples = stored_sessions(t.telemetry_records)
+    features = materialize(walking_features(S.analyse_windows(W.count_windows(sessions, with_source=True, samples=samples))))
     return C.monitoring_coverage(t.patients, sessions, features)
 
 
 def live_session_summary(spark: SparkSession, base: str) -> DataFrame:
     """Every session with its live step counter beside the steps found in its windows."""
     t = Tables(spark, base)
-    sessions = sessions_of(t.telemetry_records)
-    analysed = S.analyse_windows(W.count_windows(sessions))
+    sessions, samples = stored_sessions(t.telemetry_records)
+    analysed = S.analyse_windows(W.count_windows(sessions, samples=samples))
     windows = analysed.select(*C.SESSION, "is_walking", *(c for c in S.feature_columns()))
     weight = t.patients.select(F.col("id").alias("patient_id"), F.col("weight").alias("weight_kg"))
-    chunks = W.count_windows(sessions, W.CHUNK_SAMPLES).select(*C.SESSION, (F.coalesce(live_peak_count(F.col("samples")), F.lit(0)) * 2).alias("steps"))
+    chunks = W.count_windows(sessions, W.CHUNK_SAMPLES, samples=samples).select(*C.SESSION, (F.coalesce(live_peak_count(F.col("samples")), F.lit(0)) * 2).alias("steps"))
     burnt = F.when(F.col("steps") > 0, LIVE_METS * F.coalesce("weight_kg", F.lit(DEFAULT_WEIGHT_KG)) / 3600).otherwise(0.0)
     return C.session_summary(sessions, windows, materialize(chunks).join(weight, "patient_id", "left").withColumn("calories", burnt))
 

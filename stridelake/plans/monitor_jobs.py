@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators import anomaly as A
 from stridelake.operators import strides as S
-from stridelake.operators import windows as W
-from stridelake.plans.telemetry_jobs import sessions_of
+from stridelake.plans.telemetry_jobs import windows_of
 from stridelake.session import checkpoint_dir, materialize
 from stridelake.sources.tables import Tables
 
@@ -24,8 +23,7 @@ KEYS = ["patient_id", "session_no", "window_no"]
 
 def analysed_windows(records: DataFrame) -> DataFrame:
     """Every complete window with its signal analysis and source identity."""
-    wins = W.count_windows(sessions_of(records), with_source=True)
-    return S.analyse_windows(wins)
+    return S.analyse_windows(windows_of(records, with_source=True))
 
 
 def walking_features(analysed: DataFrame) -> DataFrame:

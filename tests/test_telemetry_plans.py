@@ -3,6 +3,7 @@
 import datetime as dt
 
 from stridelake.operators.ingest import coerced_samples
+from stridelake.plans.telemetry_jobs import stored_sessions, windows_of
 from stridelake.sources.tables import TELEMETRY_RECORDS
 
 NOON = dt.datetime(2026, 6, 1, 12, tzinfo=dt.timezone.utc)
@@ -18,3 +19,10 @@ def test_a_payload_is_parsed_once(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") <= 6, plan.count("from_json(")
     assert sorted((r.offset, r.samples, r.n_dropped) for r in found.collect()) == [(0, [1.5, 2.0], 0), (1, [1.0, 1.0], 2), (5, [], 0)]
+
+
+def test_sessions_are_numbered_without_samples(spark):
+    sent = records(spark, b'{"gyro_z":[1,2,3]}', b'{"gyro_z":[4,5]}', b'{"gyro_z":[6,7]}')
+    sessions, samples = stored_sessions(sent.union(sent))
+    assert "samples" not in sessions.columns and samples.columns == ["message", "samples"]
+    assert [(w.window_no, w.samples) for w in windows_of(sent.union(sent), 3).orderBy("window_no").collect()] == [(1, [1, 2, 3]), (2, [4, 5, 6])]
