@@ -22,6 +22,8 @@ from pyspark.sql.streaming.state import GroupState
 
 SESSION_GAP_US = 1800 * 1_000_000
 WINDOW = 3000
+# Rows handed over at a time, so that a patient with much new data does not fill the worker's memory.
+ROWS_AT_ONCE = 4096
 
 STATE_SCHEMA = T.StructType(
     [
@@ -87,7 +89,7 @@ def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
             for i in range(len(pdf)):
                 samples = pdf["samples"].iloc[i]
                 pend.append((int(ts[i]), int(pdf["partition"].iloc[i]), int(pdf["offset"].iloc[i]),
-                             bool(pdf["is_start"].iloc[i]), _floats(samples)))
+                             bool(pdf["is_start"].iloc[i]), samples))
 
     wm_us = state.getCurrentWatermarkMs() * 1000
     pend.sort(key=lambda r: (r[0], r[1], r[2]))
@@ -103,15 +105,18 @@ def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
         out.append(("message", patient_id, part, off, when, session_no, s_part, s_off, None, None, None))
         if not is_start:
             before = len(buf)
-            buf.extend(samples)
+            buf.extend(_floats(samples))
             consumed = 0
             while len(buf) >= WINDOW:
                 window_no += 1
                 consumed += WINDOW
                 # index, within this message, of the window's last sample
                 end_index = consumed - before - 1
-                out.append(("window", patient_id, part, off, when, session_no, s_part, s_off, window_no, end_index, buf[:WINDOW]))
+                out.append(("window", patient_id, part, off, when, session_no, s_part, s_off, window_no, end_index, np.array(buf[:WINDOW])))
                 buf = buf[WINDOW:]
+        if len(out) >= ROWS_AT_ONCE:
+            yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.names)
+            out = []
 
     idle = last_ts is not None and not keep and wm_us - last_ts > SESSION_GAP_US
     if state.hasTimedOut and idle:
@@ -119,9 +124,9 @@ def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     else:
         state.update((
             last_ts, session_no, s_part, s_off, window_no, buf,
-            [r[0] for r in keep], [r[1] for r in keep], [r[2] for r in keep], [r[3] for r in keep], [r[4] for r in keep],
+            [r[0] for r in keep], [r[1] for r in keep], [r[2] for r in keep], [r[3] for r in keep], [_floats(r[4]) for r in keep],
         ))
         wake = min([r[0] for r in keep] + ([last_ts + SESSION_GAP_US + 1] if last_ts is not None else []))
         state.setTimeoutTimestamp(max(wake // 1000 + 1, state.getCurrentWatermarkMs() + 1))
     if out:
-        yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+        yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.names)
