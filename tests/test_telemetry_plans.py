@@ -15,10 +15,10 @@ def records(spark, *values):
 
 
 def test_a_payload_is_parsed_once(spark):
-    found = coerced_samples(records(spark, b'{"gyro_z":[1.5,2]}', b'[1,null,"x",true]', b'"text"', b"null", b"[1,", b'{"command":"START_SESSION"}'))
+    found = coerced_samples(records(spark, b'{"gyro_z":[1.5,-0.0]}', b'[1,null,"x",true]', b'"text"', b"null", b"[1,", b'{"command":"START_SESSION"}'))
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") <= 6, plan.count("from_json(")
-    assert sorted((r.offset, r.samples, r.n_dropped) for r in found.collect()) == [(0, [1.5, 2.0], 0), (1, [1.0, 1.0], 2), (5, [], 0)]
+    assert sorted((r.offset, str(r.samples), r.n_dropped) for r in found.collect()) == [(0, "[1.5, 0.0]", 0), (1, "[1.0, 1.0]", 2), (5, "[]", 0)]
 
 
 def test_sessions_are_numbered_without_samples(spark):
