@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.json_text import computed_once
+from stridelake.functions.json_text import computed_in_place, computed_once
 from stridelake.functions.numeric import round_exact
 from stridelake.operators.signal import window_signal
 
@@ -61,22 +61,27 @@ def stride_candidates(pairs: Column, filtered: Column) -> Column:
     raw = computed_once(pairs, consecutive)
     strides = F.filter(raw, lambda s: (s["hs"] < s["next_ms"]) & (s["next_ms"] < s["next_hs"]))
 
+    # The toe-off is looked up in place: a slice would copy the whole window for every stride. It is added in a
+    # step of its own, since Spark repeats an expression wherever a later one names it.
     def with_toe_off(s: Column) -> Column:
         start = s["hs"] + TOE_OFF_DELAY
-        length = s["next_ms"] - start
-        seg = F.slice(filtered, start + 1, F.greatest(length, F.lit(0)))
-        to_idx = F.when(length > 0, start + F.array_position(seg, F.array_min(seg)).cast("int") - 1)
+        searched = F.transform(F.sequence(start, s["next_ms"] - 1), lambda i: F.get(filtered, i))
+        lowest = computed_once(searched, lambda values: F.array_position(values, F.array_min(values)))
+        to_idx = F.when(s["next_ms"] > start, start + lowest.cast("int") - 1)
+        return F.struct(s["hs"].alias("hs"), s["next_ms"].alias("next_ms"), s["next_hs"].alias("next_hs"), to_idx.alias("to_idx"))
+
+    def with_phases(s: Column) -> Column:
         return F.struct(
             s["hs"].alias("hs"),
             s["next_ms"].alias("next_ms"),
             s["next_hs"].alias("next_hs"),
             ((s["next_hs"] - s["hs"]) / F.lit(float(FS))).alias("stride_time"),
-            to_idx.alias("to_idx"),
-            ((to_idx - s["hs"]) / F.lit(float(FS))).alias("stance"),
-            ((s["next_hs"] - to_idx) / F.lit(float(FS))).alias("swing"),
+            s["to_idx"].alias("to_idx"),
+            ((s["to_idx"] - s["hs"]) / F.lit(float(FS))).alias("stance"),
+            ((s["next_hs"] - s["to_idx"]) / F.lit(float(FS))).alias("swing"),
         )
 
-    return F.transform(strides, with_toe_off)
+    return F.transform(F.transform(strides, with_toe_off), with_phases)
 
 
 def plausible(strides: Column) -> Column:
@@ -105,7 +110,7 @@ def analyse_windows(windows: DataFrame) -> DataFrame:
         F.col("_sig.hs_idx").alias("hs_idx"),
     )
     a = a.withColumn("pairs", heel_strike_pairs(F.col("ms_idx"), F.col("hs_idx")))
-    a = a.withColumn("strides", stride_candidates(F.col("pairs"), F.col("filtered")))
+    a = a.withColumn("strides", computed_in_place(stride_candidates(F.col("pairs"), F.col("filtered"))))
     a = a.withColumn("valid", plausible(F.col("strides")))
     a = a.withColumn("non_finite", F.col("filtered").isNull()).withColumn("peak_max", F.array_max("filtered"))
     reason = (
@@ -122,14 +127,14 @@ def feature_columns() -> list[Column]:
     f = F.col("filtered")
     v = F.col("valid")
     stride_mean = _mean(v, lambda s: s["stride_time"])
-    stride_sd = F.sqrt(_mean(v, lambda s: (s["stride_time"] - stride_mean) * (s["stride_time"] - stride_mean)))
+    spread = computed_once(stride_mean, lambda mean: F.sqrt(_mean(v, lambda s: (s["stride_time"] - mean) * (s["stride_time"] - mean))))
     return [
         _mean(F.col("pairs"), lambda p: F.get(f, p["ms"])).alias("max_gyr_ms"),
         _mean(F.col("pairs"), lambda p: F.get(f, p["hs"])).alias("val_gyr_hs"),
         _mean(v, lambda s: s["swing"]).alias("swing_time"),
         _mean(v, lambda s: s["stance"]).alias("stance_time"),
         stride_mean.alias("stride_time"),
-        ((stride_sd / stride_mean) * F.lit(100.0)).alias("stride_cv"),
+        ((spread / stride_mean) * F.lit(100.0)).alias("stride_cv"),
         F.size(v).cast("int").alias("n_strides"),
     ]
 

@@ -139,3 +139,19 @@ def test_windows_are_filtered_a_bounded_number_at_a_time(monkeypatch):
     found = pa.concat_arrays(S._window_signal.func(iter([pa.array(list(signal))]))).field("filtered")
     assert max(sizes) <= S.WINDOWS_AT_ONCE and sum(sizes) == 599
     assert not found[300].is_valid and np.array_equal(found[599].values.to_numpy(), whole(signal[599:])[0])
+
+
+def test_stride_analysis_is_computed_once_and_copies_no_window(spark):
+    df = spark.range(1).selectExpr("id AS patient_id", "array_repeat(0D, 3000) AS samples")
+    walking = ST.analyse_windows(df).where("is_walking").select("patient_id", *ST.feature_columns())
+    plan = walking._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("array_position(") == 1
+    assert "slice(" not in plan
+
+
+def test_toe_off_is_the_first_lowest_sample_between_heel_strike_and_swing(spark):
+    filtered = [0.0] * 300
+    filtered[60], filtered[80], filtered[90] = -3.0, -2.0, -2.0  # the lowest lies before the search begins
+    row = spark.createDataFrame([(filtered, [(40, 58), (140, 158)])], "filtered array<double>, pairs array<struct<ms: int, hs: int>>")
+    stride = row.select(F.inline(ST.stride_candidates(F.col("pairs"), F.col("filtered")))).collect()[0]
+    assert (stride.to_idx, stride.stance, stride.swing) == (80, 0.22, 0.78)
