@@ -46,14 +46,19 @@ STEADY = np.cumsum((FILTER_B - FILTER_A)[:0:-1])[::-1]
 
 def _lfilter(x: np.ndarray, z: np.ndarray) -> np.ndarray:
     """Direct-form II transposed IIR filter along axis 0, for every column at once."""
-    b, a = FILTER_B, FILTER_A
+    b, a = FILTER_B[1:, None], FILTER_A[1:, None]
     y = np.empty_like(x)
-    for i, xi in enumerate(x):
-        yi = y[i] = b[0] * xi + z[0]
-        z[0] = b[1] * xi - a[1] * yi + z[1]
-        z[1] = b[2] * xi - a[2] * yi + z[2]
-        z[2] = b[3] * xi - a[3] * yi + z[3]
-        z[3] = b[4] * xi - a[4] * yi
+    memory = np.concatenate([z, np.zeros_like(z[:1])])  # the last cell stays empty, so that one step moves all cells
+    cells, later = memory[:-1], memory[1:]
+    fed, returned = np.empty_like(z), np.empty_like(z)
+    for xi, yi in zip(x, y):
+        np.multiply(FILTER_B[0], xi, out=yi)
+        yi += memory[0]
+        np.multiply(b, xi, out=fed)
+        np.multiply(a, yi, out=returned)
+        fed -= returned
+        fed += later
+        cells[:] = fed
     return y
 
 
