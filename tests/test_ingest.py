@@ -113,3 +113,14 @@ def test_session_gap_boundary_and_split_independence(spark):
     s2 = W.sessionize(I.parse_records(_records(spark, split)).filter(F.col("reject_reason").isNull()))
     w2 = W.count_windows(s2).collect()
     assert len(w2) == 1 and w2[0].samples == [1.0] * 1500 + [2.0] * 1500
+
+
+def test_bare_lists_of_plain_numbers_are_read_without_a_variant(spark):
+    # Payloads, broken ones too, are made up for the test.
+    texts = ["[1,-0.5,2.25]", "[]", "[1,-0.0]", "[1,,2]", '[1,"2"]']
+    rows = [(None, t.encode(), "t", 0, i, None, 0) for i, t in enumerate(texts)]
+    records = spark.createDataFrame(rows, TELEMETRY_RECORDS)
+    assert [r["_fast"] for r in I._payloads(records).orderBy("offset").collect()] == [[1.0, -0.5, 2.25], [], None, None, None]
+    found = I.parse_records(records).orderBy("offset").select("samples", "reject_reason").collect()
+    assert [r.samples for r in found] == [[1.0, -0.5, 2.25], [], [1.0, 0.0], [], [1.0, 2.0]]
+    assert [r.reject_reason for r in found] == ["no_patient"] * 3 + ["undecodable", "no_patient"]
