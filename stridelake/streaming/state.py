@@ -13,6 +13,7 @@ than the session gap (the next message then opens a new session, as it would any
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,11 +64,9 @@ def _ts_us(series: pd.Series) -> np.ndarray:
     return (s.astype("int64") // 1000).to_numpy() if s.dt.unit == "ns" else s.astype("int64").to_numpy()
 
 
-def _floats(values) -> list[float]:
-    """Plain Python floats (state and output rows must not hold NumPy scalars)."""
-    if values is None:
-        return []
-    return [float("nan") if x is None else float(x) for x in values]
+def _floats(values) -> array:
+    """Samples at eight bytes each, in a form that Spark stores as a list of doubles; a missing one is NaN."""
+    return array("d", np.asarray([] if values is None else values, dtype=np.float64).tobytes())
 
 
 def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -81,7 +80,7 @@ def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
             for a, b, c, d, e in zip(p_ts or [], p_part or [], p_off or [], p_start or [], p_samples or [])
         ]
     else:
-        last_ts, session_no, s_part, s_off, window_no, buf, pend = None, 0, None, None, 0, [], []
+        last_ts, session_no, s_part, s_off, window_no, buf, pend = None, 0, None, None, 0, _floats(None), []
 
     for pdf in batches:
         if len(pdf):
@@ -99,7 +98,7 @@ def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     for ts, part, off, is_start, samples in ready:
         if last_ts is None or is_start or ts - last_ts > SESSION_GAP_US:
             session_no += 1
-            s_part, s_off, buf, window_no = part, off, [], 0
+            s_part, s_off, buf, window_no = part, off, _floats(None), 0
         last_ts = ts
         when = pd.Timestamp(ts, unit="us", tz="UTC")
         out.append(("message", patient_id, part, off, when, session_no, s_part, s_off, None, None, None))

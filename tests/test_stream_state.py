@@ -29,3 +29,15 @@ def test_stream_state_hands_over_rows_in_parts():
     assert len(parts) > 2 and max(map(len, parts)) <= state.ROWS_AT_ONCE + 1
     kinds = [kind for part in parts for kind in part["kind"]]
     assert kinds.count("message") == n and kinds.count("window") == n // 3000
+
+
+def test_waiting_samples_are_kept_at_eight_bytes_each():
+    class Early(State):
+        def getCurrentWatermarkMs(self):
+            return 0
+
+    state_of_patient = Early()
+    rows = pd.DataFrame({"partition": 0, "offset": [1], "timestamp": [NOON], "is_start": False, "samples": [[0.5, None, 2.0]]})
+    assert list(state.advance((7,), iter([rows]), state_of_patient)) == []
+    waiting = state_of_patient.value[-1][0]
+    assert waiting.itemsize * len(waiting) == 24 and [waiting[0], waiting[2]] == [0.5, 2.0] and waiting[1] != waiting[1]
