@@ -123,6 +123,12 @@ def test_adaptive_monitor_scores_after_calibration(spark):
     assert out[12].baseline_size == 11 and out[12].gait_health == "ANOMALY_DETECTED"
 
 
+def test_short_sessions_are_judged_by_several_tasks(spark):
+    f = _feature_frame(spark, [4.0, 30.0]).withColumn("session_no", F.explode(F.sequence(F.lit(1), F.lit(40)).cast("array<long>")))
+    judged = A.adaptive_monitor(f).withColumn("task", F.spark_partition_id()).where("scored").collect()
+    assert len(judged) == 80 and len({r.task for r in judged}) > 4
+
+
 def test_calibration_progress_counts_to_ten(spark):
     f = _feature_frame(spark, [4.0]).withColumn("is_reliable", F.col("window_no") != 3)
     p = {r.window_no: r for r in A.calibration_progress(f).collect()}
